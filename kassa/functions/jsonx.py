@@ -38,7 +38,7 @@ def readable_object(col) -> Column:
 
 def field(variant: Column, key: str) -> Column:
     """Field ``key`` of an object as a Variant (null when absent)."""
-    return F.try_variant_get(variant, f"$.{key}")
+    return F.try_variant_get(variant, f"$.{key}", "variant")
 
 
 def field_kind(variant: Column, key: str) -> Column:
