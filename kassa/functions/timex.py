@@ -29,3 +29,16 @@ def completed_years(start, as_of) -> Column:
     """Completed years from ``start`` to ``as_of``, truncated toward zero."""
     s, e = _c(start), _c(as_of)
     return F.when(s <= e, _completed(s, e)).otherwise(-_completed(e, s)).cast("int")
+
+
+def event_time(ts) -> Column:
+    """The UTC instant whose wall time is the zone-less ``ts``.
+
+    Watermarks and event-time windows need an instant; building it in UTC
+    explicitly keeps hour windows aligned with the zone-less clock hours
+    whatever the session time zone is.
+    """
+    c = _c(ts)
+    secs = F.date_format(c, "ss.SSSSSS").cast("decimal(8,6)")
+    return F.make_timestamp_ltz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), secs,
+                                F.lit("UTC"))

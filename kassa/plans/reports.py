@@ -18,33 +18,41 @@ from kassa.sources.tables import Bank
 
 # ---------------------------------------------------------------- daily report
 
-def daily_report(ledger: DataFrame) -> DataFrame:
-    """Completed transactions per day and type with running totals and growth.
-
-    The aggregate is partial on the map side; the running totals and growth
-    then run over the small (day, type) result, whose size is bounded by the
-    calendar, not by the ledger.
-    """
+def daily_totals(ledger: DataFrame) -> DataFrame:
+    """Completed count and KZT volume per (day, type); combined map-side before the shuffle."""
     done = ledger.filter(F.col("status") == "completed")
-    daily = done.groupBy(F.to_date("created_at").alias("transaction_date"), "type").agg(
+    return done.groupBy(F.to_date("created_at").alias("transaction_date"), "type").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("amount_kzt").alias("total_volume_kzt"),
     )
+
+
+def report_from_totals(daily: DataFrame) -> DataFrame:
+    """Mean, running totals and growth over per-(day, type) totals.
+
+    The window runs over the small (day, type) table, whose size is bounded
+    by the calendar and the handful of types, not by the ledger.
+    """
     daily = daily.withColumn("average_amount_kzt",
                              exact_mean(F.col("total_volume_kzt"), F.col("transaction_count"), 6, 25))
     order = Window.orderBy(F.col("transaction_date").asc(), F.col("type").asc_nulls_last())
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = F.lag("total_volume_kzt").over(order)
     return daily.select(
-        "transaction_date", "type", "transaction_count",
+        "transaction_date", "type", F.col("transaction_count").cast("long").alias("transaction_count"),
         F.col("total_volume_kzt").cast("decimal(25,2)").alias("total_volume_kzt"),
         "average_amount_kzt",
-        F.sum("transaction_count").over(upto).alias("running_total_count"),
+        F.sum("transaction_count").over(upto).cast("long").alias("running_total_count"),
         F.sum("total_volume_kzt").over(upto).cast("decimal(25,2)").alias("running_total_volume_kzt"),
         percent_change(F.col("total_volume_kzt"), prev).alias("growth_percent"),
     )
 
 
+def daily_report(ledger: DataFrame) -> DataFrame:
+    """Completed transactions per day and type with running totals and growth."""
+    return report_from_totals(daily_totals(ledger))
+
+
 def daily_transaction_report(spark: SparkSession, root: str) -> DataFrame:
     return daily_report(Bank(spark, root).ledger)
 
