@@ -204,3 +204,60 @@ def stream_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_batch_summary")
     batch_summary_stream(table_stream(spark, root, "audit_log"), out, f"{out}/_checkpoint")
     return _latest_epoch(spark, f"{out}/summary")
+
+
+# ------------------------------------------------------------ transfer run
+
+def _epochs_before(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+    except Exception:
+        return None
+    df = df.filter(F.col("epoch") < epoch)
+    return df if df.limit(1).count() else None
+
+
+def transfer_stream(requests: DataFrame, bank: Bank, out: str, checkpoint: str) -> None:
+    """Settle and post requests micro-batch by micro-batch.
+
+    Each micro-batch is settled in (requested_at, request_id) order against
+    the balances, ledger and used limits left by all earlier micro-batches,
+    which are read back from their stored outputs.  Requests already settled
+    in an earlier micro-batch are skipped, so a repeated request is settled
+    once, and a replayed micro-batch rewrites its own outputs identically.
+    """
+    from kassa.plans.transfers import audit_rows, enrich, ledger_rows, new_balances, outcome_message, settle_requests
+    spark = requests.sparkSession
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        fresh = batch.dropDuplicates(["request_id"])
+        done = _epochs_before(spark, f"{out}/outcomes", epoch)
+        if done is not None:
+            fresh = fresh.join(done.select("request_id"), "request_id", "left_anti")
+        posted = _epochs_before(spark, f"{out}/ledger_rows", epoch)
+        ledger = bank.ledger
+        if posted is not None:
+            ledger = ledger.unionByName(posted.drop("epoch", "request_id"))
+        balances = _epochs_before(spark, f"{out}/balances", epoch)
+        accounts = bank.accounts
+        if balances is not None:
+            last = balances.agg(F.max("epoch")).scalar()
+            latest = balances.filter(F.col("epoch") == last).select("account_id", F.col("balance").alias("_b"))
+            accounts = accounts.join(latest, "account_id", "left").withColumn(
+                "balance", F.col("_b")).drop("_b").select(*bank.accounts.columns)
+        settled = settle_requests(enrich(fresh, accounts, bank.customers, bank.rates, ledger))
+        rows = ledger_rows(settled, ledger)
+        write_table(rows, f"{out}/ledger_rows/epoch={epoch}")
+        write_table(new_balances(settled, accounts), f"{out}/balances/epoch={epoch}")
+        write_table(audit_rows(settled, rows), f"{out}/audit_rows/epoch={epoch}")
+        outcomes = settled.join(rows.select("request_id", "transaction_id"), "request_id", "left").select(
+            "request_id", "success", "error_code", outcome_message(settled).alias("message"), "transaction_id")
+        write_table(outcomes, f"{out}/outcomes/epoch={epoch}")
+
+    _run(requests.writeStream.foreachBatch(sink), checkpoint)
+
+
+def stream_transfer_run(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_transfer_run")
+    transfer_stream(table_stream(spark, root, "transfer_requests"), Bank(spark, root), out, f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/outcomes").drop("epoch")

@@ -54,3 +54,10 @@ def test_rapid_in_several_batches(spark, sf001, tmp_path):
     got = sorted(r[0] for r in spark.read.parquet(out + "/alerts").select("transaction_id").collect())
     want = sorted(r[0] for r in monitoring.rapid_flags(Bank(spark, sf001).ledger).select("transaction_id").collect())
     assert got == want
+
+
+def test_streamed_transfers_settle_each_request_once(spark, sf0001):
+    rows = jobs.stream_transfer_run(spark, sf0001).collect()
+    ids = [r["request_id"] for r in rows]
+    assert len(ids) == len(set(ids)) == Bank(spark, sf0001).requests.count()
+    assert any(r["success"] for r in rows)
