@@ -88,9 +88,13 @@ def enforce_unique(df: DataFrame, keys: list[UniqueKey], order: str, max_rounds:
     number of rounds is the length of the longest chain of conflicts, and
     each round's state is checkpointed.
     """
-    state = df.withColumn("unique_failed", F.lit(None).cast("string")).withColumn("_state", F.lit("pending"))
+    # one row per order value, so a key that is the order column itself cannot collide
+    keys = [k for k in keys if k.cols != [order]]
     if not keys:
-        return state.drop("_state")
+        return df.withColumn("unique_failed", F.lit(None).cast("string"))
+    if len(keys) == 1:
+        return _first_on_key(df, keys[0], order)
+    state = df.withColumn("unique_failed", F.lit(None).cast("string")).withColumn("_state", F.lit("pending"))
     for _ in range(max_rounds):
         pending = F.col("_state") == "pending"
         first_everywhere = F.lit(True)
@@ -116,6 +120,18 @@ def enforce_unique(df: DataFrame, keys: list[UniqueKey], order: str, max_rounds:
     raise RuntimeError("unique-key resolution did not settle")
 
 
+def _first_on_key(df: DataFrame, key: UniqueKey, order: str) -> DataFrame:
+    """Single key: the first row of each key value wins; one aggregation and one join."""
+    has_null = F.lit(False)
+    for c in key.cols:
+        has_null = has_null | F.col(c).isNull()
+    mins = df.filter(~has_null).groupBy(*key.cols).agg(F.min(order).alias("_min"))
+    judged = df.join(mins, key.cols, "left")
+    lost = ~has_null & (F.col("_min") != F.col(order))
+    return judged.withColumn("unique_failed", F.when(lost, F.lit(key.name))).drop("_min").select(
+        *df.columns, "unique_failed")
+
+
 @dataclass
 class TableRules:
     """Everything needed to load one table under its declared rules."""
