@@ -16,7 +16,8 @@ STANDARD_DAILY_LIMIT = "1000000.00"
 
 
 def ts_lit(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A zone-less timestamp literal, built from text so no time zone is involved."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def day_range(column: str, day: dt.date) -> Column:

@@ -185,6 +185,29 @@ def balance_summary(customers: DataFrame, accounts: DataFrame, rates: DataFrame,
                       "total_balance_kzt", "daily_limit_utilization_percent", "balance_rank")
 
 
+CUSTOMER_BALANCE_SUMMARY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customers),
+r AS (SELECT from_currency, rate, ROW_NUMBER() OVER (PARTITION BY from_currency ORDER BY valid_from DESC, rate_id DESC) AS rn
+      FROM exchange_rates WHERE to_currency = 'KZT' AND valid_from <= TIMESTAMP '2024-06-30 18:00:00'
+       AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-06-30 18:00:00')),
+a AS (SELECT a.customer_id, a.currency, a.balance,
+             COALESCE(CASE WHEN a.currency = 'KZT' THEN a.balance
+                           WHEN a.currency IN ('USD', 'EUR', 'RUB') THEN a.balance * r.rate END, 0) AS balance_kzt
+      FROM accounts a LEFT JOIN r ON r.from_currency = a.currency AND r.rn = 1 WHERE a.is_active),
+u AS (SELECT ac.customer_id, SUM(t.amount_kzt) AS used
+      FROM (SELECT DISTINCT * FROM bank_transactions) t JOIN accounts ac ON ac.account_id = t.from_account_id
+      WHERE t.status = 'completed' AND t.type = 'transfer' AND CAST(t.created_at AS DATE) = DATE '2024-06-30'
+      GROUP BY 1),
+s AS (SELECT c.customer_id, c.full_name, c.status AS customer_status, c.daily_limit_kzt,
+             COALESCE(SUM(a.balance_kzt), 0) AS total_balance_kzt
+      FROM c LEFT JOIN a ON a.customer_id = c.customer_id GROUP BY 1, 2, 3, 4)
+SELECT s.*, CASE WHEN u.used IS NULL OR s.daily_limit_kzt IS NULL OR s.daily_limit_kzt = 0 THEN 0
+                 ELSE ROUND(u.used * 100 / s.daily_limit_kzt, 2) END AS daily_limit_utilization_percent,
+       RANK() OVER (ORDER BY s.total_balance_kzt DESC) AS balance_rank
+FROM s LEFT JOIN u ON u.customer_id = s.customer_id
+"""
+
+
 def customer_balance_summary(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
     return balance_summary(bank.customers, bank.accounts, bank.rates, bank.ledger)

@@ -27,3 +27,19 @@ def test_matches_reference_sql(spark, name, job, sql, which, sf001, odd):
     got = rows_of_spark(df)
     want = rows_of_duck(duck(root), sql, df.columns)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_balance_summary(spark, which, sf001, odd):
+    import json
+    from collections import Counter
+    root = sf001 if which == "sf0.01" else odd
+    df = reports.customer_balance_summary(spark, root)
+    cols = [c for c in df.columns if c != "accounts"]
+    got = rows_of_spark(df, cols)
+    assert_same_rows(got, rows_of_duck(duck(root), reports.CUSTOMER_BALANCE_SUMMARY_SQL, cols))
+    for r in df.select("accounts", "total_balance_kzt").collect():
+        items = json.loads(r["accounts"])
+        assert items and abs(sum(float(i["balance_kzt"]) for i in items) - float(r["total_balance_kzt"])) < 1e-6
+    lead = reports.balance_leaderboard(spark, root).collect()
+    assert [r["position"] for r in lead] == list(range(1, len(lead) + 1)) and len(lead) == 10
