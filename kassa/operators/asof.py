@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT = 100_000
 
 
-def _versions(rates: DataFrame, *extra_keys: str) -> Column:
+def _versions() -> Column:
+    """One group's versions as an array sorted newest first (valid_from, then rate_id)."""
     return F.sort_array(
         F.collect_list(F.struct(
             F.col("valid_from"), F.col("rate_id"), F.col("valid_to"), F.col("rate"))),
@@ -50,7 +51,7 @@ class RateBook:
         self.broadcast = n <= broadcast_limit
         if self.broadcast:
             self.pairs = F.broadcast(
-                self.rates.groupBy("from_currency", "to_currency").agg(_versions(self.rates).alias("versions")))
+                self.rates.groupBy("from_currency", "to_currency").agg(_versions().alias("versions")))
         else:
             self.pairs = None
 
@@ -59,7 +60,7 @@ class RateBook:
         start = F.greatest(F.to_date("valid_from"), lo)
         end = F.least(F.coalesce(F.to_date("valid_to"), hi), hi)
         exploded = self.rates.filter(start <= end).withColumn("day", F.explode(F.sequence(start, end)))
-        return exploded.groupBy("from_currency", "to_currency", "day").agg(_versions(exploded).alias("versions"))
+        return exploded.groupBy("from_currency", "to_currency", "day").agg(_versions().alias("versions"))
 
     def attach(self, df: DataFrame, from_cur, to_cur, ts, name: str) -> DataFrame:
         """Add column ``name`` with the rate from ``from_cur`` to ``to_cur`` in force at ``ts``.
@@ -88,6 +89,3 @@ class RateBook:
                 right, [f"{tag}_f", f"{tag}_t", f"{tag}_d"], "left").drop(f"{tag}_d")
         out = joined.withColumn(name, in_force(F.col(f"{tag}_v"), F.col(f"{tag}_ts"))["rate"])
         return out.drop(f"{tag}_f", f"{tag}_t", f"{tag}_ts", f"{tag}_v")
-
-    def rate_at(self, df: DataFrame, from_cur, to_cur, ts, name: str) -> DataFrame:
-        return self.attach(df, from_cur, to_cur, ts, name)

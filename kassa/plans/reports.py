@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kassa.functions.jsonx import to_json_object
-from kassa.functions.money import exact_mean, percent_change, round_to
+from kassa.functions.money import exact_mean, percent_change
 from kassa.functions.timex import clock_hour
 from kassa.operators.asof import RateBook
 from kassa.operators.ordering import global_rank

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections import defaultdict
 from decimal import Decimal, InvalidOperation
 
 from tests.serial_bank import Snapshot, _once, _rows, q2

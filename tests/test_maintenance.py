@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from kassa.operators.audit import snapshot_diff
 from kassa.plans import maintenance as mt

@@ -32,7 +32,6 @@ def test_matches_reference_sql(spark, name, job, sql, which, sf001, odd):
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_balance_summary(spark, which, sf001, odd):
     import json
-    from collections import Counter
     root = sf001 if which == "sf0.01" else odd
     df = reports.customer_balance_summary(spark, root)
     cols = [c for c in df.columns if c != "accounts"]
