@@ -184,7 +184,7 @@ def balance_summary(customers: DataFrame, accounts: DataFrame, rates: DataFrame,
                       "total_balance_kzt", "daily_limit_utilization_percent", "balance_rank")
 
 
-CUSTOMER_BALANCE_SUMMARY_SQL = """
+CUSTOMER_BALANCE_TOTALS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM customers),
 r AS (SELECT from_currency, rate, ROW_NUMBER() OVER (PARTITION BY from_currency ORDER BY valid_from DESC, rate_id DESC) AS rn
       FROM exchange_rates WHERE to_currency = 'KZT' AND valid_from <= TIMESTAMP '2024-06-30 18:00:00'

@@ -36,7 +36,7 @@ def test_balance_summary(spark, which, sf001, odd):
     df = reports.customer_balance_summary(spark, root)
     cols = [c for c in df.columns if c != "accounts"]
     got = rows_of_spark(df, cols)
-    assert_same_rows(got, rows_of_duck(duck(root), reports.CUSTOMER_BALANCE_SUMMARY_SQL, cols))
+    assert_same_rows(got, rows_of_duck(duck(root), reports.CUSTOMER_BALANCE_TOTALS_SQL, cols))
     for r in df.select("accounts", "total_balance_kzt").collect():
         items = json.loads(r["accounts"])
         assert items and abs(sum(float(i["balance_kzt"]) for i in items) - float(r["total_balance_kzt"])) < 1e-6
