@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kassa.llm.storage import stored
 
-DEGREE = 24
+DEGREE = 32
 BLOCK = 1000
 PLANTINGS = 3
 STILL = 0.01  # share of improved neighbours at which the graph is finished
@@ -167,7 +167,7 @@ def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int) ->
 
 
 def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding",
-            degree: int = DEGREE, beam: int = 48) -> DataFrame:
+            degree: int = DEGREE, beam: int = 160) -> DataFrame:
     """The ``k`` nearest rows of each row that ``is_query`` marks: query_id, rank from 1, id and score."""
     vectors = usable_vectors(rows.withColumn("_query", is_query), id_column, vector_column)
     marked = rows.filter(is_query).select(F.col(id_column).alias("id")).distinct()

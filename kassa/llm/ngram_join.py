@@ -214,3 +214,18 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_column: s
     return joined.join(smallest, "class", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_column: str = "doc_id",
+                         text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of each class, that of its smallest id, all columns unchanged.
+
+    Rows without words resemble nothing and all stay; of rows with the same id and class, one stays.
+    """
+    numbered = stored(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
+                                  F.monotonically_increasing_id().alias("row")), "numbered")
+    classes = near_duplicates(numbered.select("row", F.col(f"doc.`{text_column}`").alias("text")), n, percent, "row", "text")
+    first = F.min(F.struct(F.col(f"doc.`{id_column}`").isNull(), F.col(f"doc.`{id_column}`"), "row")).alias("first")
+    ids = numbered.select("row", F.struct(F.col(f"doc.`{id_column}`").alias(id_column)).alias("doc"))
+    kept = ids.join(classes, "row").groupBy("component_id").agg(first).select(F.col("first.row").alias("row"))
+    return numbered.join(kept, "row", "left_semi").select("doc.*")

@@ -184,8 +184,7 @@ def _calibrate(model: ToxicityModel, texts: list[np.ndarray], labels: np.ndarray
 
 
 def train_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-                   lang_column: str = "lang", id_column: str = "doc_id", examples: int = EXAMPLES,
-                   longest: int = LONGEST) -> ToxicityModel | None:
+                   lang_column: str = "lang", id_column: str = "doc_id", longest: int = LONGEST) -> ToxicityModel | None:
     """Fit a model on (id, text, toxic, lang); null when one of the classes is missing."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,7 +237,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, id
     texts = docs.select(id_column, F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
     # At most two numbers for each example and class, so the sample can go to every task.
     labelled = texts.join(F.broadcast(sample), id_column)
-    return train_toxicity(labelled, "text", label_column, "lang", id_column, examples)
+    return train_toxicity(labelled, "text", label_column, "lang", id_column)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_column: str = "text",
