@@ -254,7 +254,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_column: st
                 [*batch.columns[1:], pa.array(scores, pa.float64()), pa.array(scores >= THRESHOLD).cast(pa.int32())],
                 [*[f"c{i}" for i in range(len(keep))], "score", "predicted"])
 
-    chosen = docs.select(F.col(text_column).cast("string"), *[docs[c].alias(f"c{i}") for i, c in enumerate(keep)])
+    chosen = docs.select(F.col(text_column).cast("string").alias("scored"), *[docs[c].alias(f"c{i}") for i, c in enumerate(keep)])
     fields = ", ".join(f"c{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(keep))
     scored = chosen.mapInArrow(score, f"{fields}, score double, predicted int")
     return scored.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(keep)], "score", "predicted")
