@@ -49,7 +49,9 @@ def drop_site_lines(pages: DataFrame, ratio: float = RATIO, least: int = LEAST_P
     # At most (lines per page) / ratio lines of a host can pass, so each list is short.
     common = lines.filter(F.col("pages") >= least).join(hosts, "host").filter(
         F.col("pages") / F.col("host_pages") > ratio).groupBy("host").agg(F.collect_list("line").alias("common"))
-    judged = pages.join(hosts.join(common, "host", "left"), "host", "left")
+    # Stored, the sites have a known size: few are broadcast, and beside many, Spark can split a large site's pages.
+    sites = stored(hosts.join(common, "host", "left"), "sites")
+    judged = pages.join(sites, "host", "left")
     kept = F.filter("lines", lambda line: ~F.array_contains("common", F.xxhash64(line)))
     return judged.withColumn("kept_lines", F.when(F.col("common").isNull(), F.col("lines")).otherwise(kept)).drop("common")
 
