@@ -16,6 +16,7 @@ training documents the counts are zero and the model knows nothing; repeated row
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from kassa.llm.mixing_model import CONTEXTS, GATES, LEVELS, SLOT_BITS, ContextMixer, in_batches
 from kassa.llm.storage import stored
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 24 << 20
 RANGES = 16  # into which each context's table is cut on its way through the shuffle
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -91,16 +92,17 @@ def _context_counts(vocabulary: DataFrame, model: ContextMixer) -> np.ndarray:
                 mine.count(words[part], styles[part], times[part])
         tables = mine.counts.reshape(CONTEXTS * 2 * RANGES, size)
         for k, table in enumerate(tables):
-            at = np.flatnonzero(table).astype("<i4")
+            at = np.flatnonzero(table).astype("<u2")  # a range has 65,536 slots
             if len(at):
-                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([at.tobytes()]), pa.array([table[at].tobytes()])],
+                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([at.tobytes()]),
+                                                  pa.array([zlib.compress(table[at].tobytes(), 1)])],
                                                  ["part", "slots", "counts"])
 
     def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size, np.float32)
         for part in parts:
             for slots, counts in zip(part["slots"], part["counts"]):
-                table[np.frombuffer(slots.as_py(), "<i4")] += np.frombuffer(counts.as_py(), "<f4")
+                table[np.frombuffer(slots.as_py(), "<u2")] += np.frombuffer(zlib.decompress(counts.as_py()), "<f4")
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([table.tobytes()])], ["part", "counts"])
 
     partial = vocabulary.mapInArrow(count, "part long, slots binary, counts binary")
@@ -152,7 +154,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     asked = stored(dealt.groupBy("block").applyInArrow(_count_words, "block long, style long, word binary, n long"),
                    "block_words")
     in_all = F.sum("n").over(Window.partitionBy("word")).alias("n_all")
-    vocabulary = stored(asked.groupBy("style", "word").agg(F.sum("n").alias("n")).select("*", in_all), "vocabulary")
+    vocabulary = stored(asked.repartition("word").groupBy("style", "word").agg(F.sum("n").alias("n")).select("*", in_all), "vocabulary")
     ending = F.col("word") == F.lit(END)
     tokens, distinct, texts_seen, styles_seen = vocabulary.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_distinct(F.when(F.col("n") > 0, F.col("word"))),

@@ -25,15 +25,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.llm.components import connected_components
 from kassa.llm.storage import stored
 from kassa.llm.text import slices, spaced_words, word_hashes
 
-BUCKET_BITS = 22  # of the table that tells frequent n-grams from rare ones
-RANGES = 64
 PIECE = 256  # nodes of a cluster in one side of a block
 _STEP = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -65,64 +63,72 @@ def _node(grams: np.ndarray) -> int:
         return int((mixed.sum(dtype=np.uint64) + np.uint64(len(grams))).astype(np.int64)) if len(grams) else 0
 
 
-def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
-    """How many documents have an n-gram in each hash bucket, on a log scale; a table of fixed size."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BUCKET_BITS, np.uint32)
-        for batch in batches:
-            waiting, size = [], 0
-            for grams in ngram_sets(batch["text"], n):
-                waiting.append((grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
-                size += len(grams)
-                if size > 1 << 20:
-                    total += np.bincount(np.concatenate(waiting), minlength=len(total)).astype(np.uint32)
-                    waiting, size = [], 0
-            if size:
-                total += np.bincount(np.concatenate(waiting), minlength=len(total)).astype(np.uint32)
-        for part, counts in enumerate(total.reshape(RANGES, -1)):
-            if counts.any():
-                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([counts.tobytes()])], ["part", "counts"])
-
-    def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 << BUCKET_BITS) // RANGES, np.uint64)
-        for part in parts:
-            for counts in part["counts"]:
-                total += np.frombuffer(counts.as_py(), np.uint32)
-        levels = np.rint(8 * np.log2(1 + total)).clip(0, 255).astype(np.uint8)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([levels.tobytes()])], ["part", "levels"])
-
-    out = np.zeros((RANGES, (1 << BUCKET_BITS) // RANGES), np.uint8)
-    summed = texts.mapInArrow(count, "part long, counts binary").groupBy("part").applyInArrow(add, "part long, levels binary")
-    for row in summed.toLocalIterator():
-        out[row["part"]] = np.frombuffer(row["levels"], np.uint8)
-    return out.reshape(-1)
-
-
-def _least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
-    return -(-size * percent // 100)
+def _prefix_size(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """Two similar sets share one of so many n-grams, whatever order picks them."""
+    return size + (-size * percent // 100) + 1
 
 
 def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(id, node, size, rare): every document's node, and the n-grams of which similar sets share one."""
-    levels = docs.sparkSession.sparkContext.broadcast(_frequencies(docs.select("text"), n))
+    """(id, node, size, counted, more): every document's node and the n-grams that can lead to similar ones.
+
+    The order in which n-grams are picked begins with those whose hash falls into a fixed share of all
+    hashes, large enough to hold a set's whole prefix; only these need counting.  Short sets may need ``more``.
+    """
+    share = np.uint64(min(1.0, 2.5 * (100 - percent) / 100) * float(1 << 32))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, rare = [], [], []
+            nodes, sizes, counted, more = [], [], [], []
             for grams in ngram_sets(batch["text"], n):
-                order = levels.value[grams >> np.uint64(64 - BUCKET_BITS)].argsort(kind="stable")
+                inside = (grams & np.uint64(0xFFFFFFFF)) < share
+                few = _prefix_size(len(grams), percent) - int(inside.sum()) if len(grams) else 0
                 nodes.append(_node(grams))
                 sizes.append(len(grams))
-                rare.append(grams[order[:len(grams) - _least_overlap(len(grams), percent) + 1]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                                              pa.array(rare, pa.list_(pa.int64()))], ["id", "node", "size", "rare"])
+                counted.append(grams[inside].view(np.int64))
+                more.append(grams[~inside][:max(few, 0)].view(np.int64))
+            grams_type = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(counted, grams_type),
+                 pa.array(more, grams_type)], ["id", "node", "size", "counted", "more"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return stored(docs.select("id", "text").mapInArrow(describe, f"id {id_type}, node long, size long, rare array<long>"),
-                  "ngram_nodes")
+    return docs.select("id", "text").mapInArrow(
+        describe, f"id {id_type}, node long, size long, counted array<long>, more array<long>")
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.empty(0, np.int64)
+
+
+def _shared(columns: DataFrame) -> DataFrame:
+    """(gram, node, nodes) where ``nodes``, two or more, have the n-gram."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come sorted by n-gram and node; an n-gram's rows may run on into the next batch.
+        kept_grams, kept_nodes = np.empty(0, np.int64), np.empty(0, np.int64)
+
+        def told(grams: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+            starts = _runs(grams)
+            sizes = np.diff(np.append(starts, len(grams)))
+            often = np.repeat(sizes, sizes)
+            return pa.RecordBatch.from_arrays([pa.array(c[often > 1]) for c in (grams, nodes, often)],
+                                              ["gram", "node", "nodes"])
+
+        for batch in batches:
+            grams = np.concatenate([kept_grams, batch["gram"].to_numpy()])
+            nodes = np.concatenate([kept_nodes, batch["node"].to_numpy()])
+            new = np.ones(len(grams), bool)  # copies of a document have the same node
+            new[1:] = (grams[1:] != grams[:-1]) | (nodes[1:] != nodes[:-1])
+            grams, nodes = grams[new], nodes[new]
+            last = _runs(grams)[-1] if len(grams) else 0
+            yield told(grams[:last], nodes[:last])
+            kept_grams, kept_nodes = grams[last:], nodes[last:]
+        yield told(kept_grams, kept_nodes)
+
+    ordered = columns.repartition("gram").sortWithinPartitions("gram", "node")
+    return ordered.mapInArrow(count, "gram long, node long, nodes long")
 
 
-def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
+def _clusters(described: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """(node, root): nodes that might be similar to others, by cluster."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted by n-gram and size.  Each node is linked to the first of its run; a run
@@ -135,17 +141,22 @@ def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
             fresh = np.ones(len(grams), bool)
             fresh[1:] = (grams[1:] != grams[:-1]) | (sizes[:-1] * 100 < sizes[1:] * percent)
             fresh[0] = gram != grams[0] or size * 100 < sizes[0] * percent
-            heads = np.where(fresh, np.arange(len(grams)), -1)
-            heads = np.maximum.accumulate(heads)
+            heads = np.maximum.accumulate(np.where(fresh, np.arange(len(grams)), -1))
             first = np.where(heads >= 0, ids[heads], head if head is not None else 0)
             gram, size, head = grams[-1], sizes[-1], first[-1]
             links = np.unique(np.stack([ids, first], axis=1)[ids != first], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
-    columns = nodes.groupBy("node").agg(F.first("size").alias("size"), F.first("rare").alias("rare")).select(
-        F.explode("rare").alias("gram"), "size", "node")
-    sorted_columns = columns.repartition("gram").sortWithinPartitions("gram", "size", "node")
-    return connected_components(sorted_columns.mapInArrow(link, "a long, b long"))
+    shared = stored(_shared(described.select(F.explode("counted").alias("gram"), "node")), "shared_ngrams")
+    # N-grams of a single node come first in a set's prefix and lead nowhere; the rarest others fill what is left.
+    single = F.col("counted") - F.count(F.lit(1)).over(Window.partitionBy("node"))
+    rarest = F.row_number().over(Window.partitionBy("node").orderBy("nodes", "gram"))
+    prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    picked = shared.join(nodes.select("node", "size", "counted"), "node").withColumns(
+        {"rarest": rarest, "open": prefix - single}).filter("rarest <= open").select("gram", "size", "node")
+    others = nodes.select(F.explode("more").alias("gram"), "size", "node")
+    columns = picked.union(others).repartition("gram").sortWithinPartitions("gram", "size", "node")
+    return connected_components(columns.mapInArrow(link, "a long, b long"))
 
 
 def _similar(grams: list[np.ndarray], percent: int) -> list[int]:
@@ -179,9 +190,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_column: s
                     text_column: str = "text") -> DataFrame:
     """Per document: id, ``n_shingles`` and ``component_id``, the smallest id reachable over similar pairs."""
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    described = _describe(texts, n, percent)
-    nodes = described.filter("size > 0")
-    clusters = _clusters(nodes, percent)
+    sets = _describe(texts, n, percent)
+    described = stored(sets.withColumn("counted", F.size("counted")), "ngram_nodes")
+    nodes = described.filter("size > 0").groupBy("node").agg(
+        F.first("size").alias("size"), F.first("counted").alias("counted"), F.first("more").alias("more"), F.min("id").alias("id"))
+    clusters = _clusters(sets, nodes, percent)
 
     # Small clusters share blocks; each two pieces of a large one get a block of their own.
     sizes = clusters.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
@@ -193,7 +206,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_column: s
         "-", F.col("root").cast("string"), F.least(k, mine).cast("string"), F.greatest(k, mine).cast("string")))
     block = F.when(F.col("pieces") == 1, F.array(F.pmod(F.xxhash64("root"), bins).cast("string"))).otherwise(pair)
     placed = clusters.join(sizes.withColumn("pieces", pieces), "root").select("node", "root", F.explode(block).alias("block"))
-    chosen = nodes.groupBy("node").agg(F.min("id").alias("id"))
+    chosen = nodes.select("node", "id")
     rows = texts.join(placed.join(chosen, "node"), "id").select("block", "root", "node", "text")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -208,7 +221,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_column: s
 
     links = rows.groupBy("block").applyInArrow(compare, "a long, b long")
     classes = connected_components(links)
-    joined = described.drop("rare").join(classes, "node", "left").withColumn(
+    joined = described.select("id", "node", "size").join(classes, "node", "left").withColumn(
         "class", F.coalesce("root", "node"))
     smallest = joined.filter("size > 0").groupBy("class").agg(F.min("id").alias("component_id"))
     return joined.join(smallest, "class", "left").select(
