@@ -94,7 +94,7 @@ def _context_counts(vocabulary: DataFrame, model: ContextMixer) -> np.ndarray:
         for k, table in enumerate(tables):
             at = np.flatnonzero(table).astype("<u2")  # a range has 65,536 slots
             if len(at):
-                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([at.tobytes()]),
+                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([zlib.compress(np.diff(at, prepend=at[:1]).tobytes() + at[:1].tobytes(), 1)]),
                                                   pa.array([zlib.compress(table[at].tobytes(), 1)])],
                                                  ["part", "slots", "counts"])
 
@@ -102,7 +102,8 @@ def _context_counts(vocabulary: DataFrame, model: ContextMixer) -> np.ndarray:
         table = np.zeros(size, np.float32)
         for part in parts:
             for slots, counts in zip(part["slots"], part["counts"]):
-                table[np.frombuffer(slots.as_py(), "<u2")] += np.frombuffer(zlib.decompress(counts.as_py()), "<f4")
+                gaps = np.frombuffer(zlib.decompress(slots.as_py()), "<u2")
+                table[gaps[-1] + np.cumsum(gaps[:-1], dtype=np.int64)] += np.frombuffer(zlib.decompress(counts.as_py()), "<f4")
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([table.tobytes()])], ["part", "counts"])
 
     partial = vocabulary.mapInArrow(count, "part long, slots binary, counts binary")
