@@ -32,7 +32,19 @@ def exact_mean(total: Column, count: Column, scale: int, precision: int = 38) ->
     return F.when(count > 0, F.round(total.cast(DecimalType(30, 8)) / den, scale)).cast(DecimalType(precision, scale))
 
 
-def percent_change(current: Column, previous: Column, scale: int = 2) -> Column:
+def percent_of(part: Column, whole: Column) -> Column:
+    """``100 * part / whole`` for amounts in hundredths, rounded once, half away from zero, to 2 places.
+
+    A decimal quotient is already rounded when it arrives, so the division is done in whole numbers.
+    """
+    cents = [F.abs(F.round(c * F.lit(100), 0)).cast(DecimalType(30, 0)) for c in (part, whole)]
+    doubled = cents[0] * F.lit(20000).cast(DecimalType(6, 0)) + cents[1]
+    hundredths = F.call_function("div", doubled, cents[1] * F.lit(2).cast(DecimalType(1, 0)))
+    sign = F.when((part < 0) != (whole < 0), -1).otherwise(1)
+    return (hundredths * sign).cast(DecimalType(30, 0)) / F.lit(100).cast(DecimalType(3, 0))
+
+
+def percent_change(current: Column, previous: Column) -> Column:
     """Growth in percent over ``previous``; 0 when previous is missing or 0."""
-    ratio = (current - previous).cast(DecimalType(30, 2)) * F.lit(100) / previous.cast(DecimalType(30, 2))
-    return F.when(previous.isNull() | (previous == 0), F.lit(0)).otherwise(F.round(ratio, scale)).cast(DecimalType(38, scale))
+    usable = F.when(previous != 0, previous)
+    return F.coalesce(percent_of(current - usable, usable), F.lit(0)).cast(DecimalType(38, 2))

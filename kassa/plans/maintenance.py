@@ -46,11 +46,11 @@ def audit_images(audit: DataFrame, table: str, action: str | None = None) -> Dat
 def search_audit(audit: DataFrame, pairs: dict, k: int = 10) -> DataFrame:
     """Any ``k`` audit rows whose new values contain all ``pairs`` (JSON containment)."""
     return audit.filter(contains_pairs("new_values", pairs)).select(
-        "log_id", "table_name", "record_id", "new_values").limit(k)
+        "log_id", "table_name", "record_id", "new_values").distinct().limit(k)
 
 
 def audit_json_search(spark: SparkSession, root: str) -> DataFrame:
-    return search_audit(Bank(spark, root).audit, {"status": "success"})
+    return search_audit(Bank(spark, root).raw("audit_log"), {"status": "success"})
 
 
 # ---------------------------------------------------------------- audit ingest

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kassa.functions.money import exact_mean, percent_change
+from kassa.functions.money import exact_mean, percent_change, percent_of
 from kassa.functions.timex import clock_hour
 from kassa.operators.asof import RateBook
 from kassa.operators.ordering import global_rank
@@ -176,8 +176,7 @@ def balance_summary(customers: DataFrame, accounts: DataFrame, rates: DataFrame,
                      "from_account_id").groupBy("customer_id").agg(F.sum("sent").alias("used_kzt"))
     out = grouped.join(used, "customer_id", "left")
     limit = F.col("daily_limit_kzt")
-    util = F.when(F.col("used_kzt").isNull() | limit.isNull() | (limit == 0), F.lit(0)).otherwise(
-        F.round(F.col("used_kzt").cast("decimal(30,2)") * F.lit(100) / limit.cast("decimal(30,2)"), 2))
+    util = F.coalesce(percent_of(F.col("used_kzt"), F.when(limit != 0, limit)), F.lit(0))
     out = out.withColumn("daily_limit_utilization_percent", util.cast("decimal(38,2)"))
     out = global_rank(out, "total_balance_kzt", "balance_rank")
     return out.select("customer_id", "full_name", "customer_status", "daily_limit_kzt", "accounts",
@@ -225,6 +224,7 @@ def balance_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -------------------------------------------------------------- point lookups
+# Repeated records are removed after filtering, so the filters reach the Parquet scan.
 
 def active_account_by_number(accounts: DataFrame, number: str) -> DataFrame:
     return accounts.filter((F.col("account_number") == number) & (F.col("is_active") == F.lit(True))).select(
@@ -247,11 +247,11 @@ SAMPLE_TIN = "300007368787"
 
 
 def customers_by_tin(customers: DataFrame, tin: str) -> DataFrame:
-    return customers.filter(F.col("tin") == tin)
+    return customers.filter(F.col("tin") == tin).distinct()
 
 
 def customer_by_tin(spark: SparkSession, root: str) -> DataFrame:
-    return customers_by_tin(Bank(spark, root).customers, SAMPLE_TIN)
+    return customers_by_tin(Bank(spark, root).raw("customers"), SAMPLE_TIN)
 
 
 CUSTOMER_BY_TIN_SQL = "SELECT DISTINCT * FROM customers WHERE tin = '300007368787'"
@@ -260,11 +260,11 @@ CUSTOMER_BY_TIN_SQL = "SELECT DISTINCT * FROM customers WHERE tin = '30000736878
 def customers_by_email(customers: DataFrame, email) -> DataFrame:
     """Customers whose e-mail equals ``email`` ignoring case (Unicode case mapping)."""
     value = F.lit(email) if isinstance(email, str) else email
-    return customers.filter(F.lower(F.col("email")) == F.lower(value))
+    return customers.filter(F.lower(F.col("email")) == F.lower(value)).distinct()
 
 
 def customer_by_email(spark: SparkSession, root: str) -> DataFrame:
-    customers = Bank(spark, root).customers
+    customers = Bank(spark, root).raw("customers")
     probe = customers.filter(F.col("email").isNotNull()).orderBy("customer_id").limit(1).select(
         F.upper("email").alias("email"))
     return customers_by_email(customers, probe.scalar())
@@ -283,11 +283,11 @@ def transfers_since(ledger: DataFrame, as_of: dt.datetime = AS_OF, days: int = 7
     rows = ledger.filter((F.col("created_at") >= ts_lit(since)) & (F.col("status") == "completed")
                          & (F.col("type") == "transfer"))
     return rows.select("transaction_id", "from_account_id", "to_account_id", "amount", "currency",
-                       "amount_kzt", "created_at").orderBy(F.col("created_at").desc())
+                       "amount_kzt", "created_at").distinct().orderBy(F.col("created_at").desc())
 
 
 def recent_transfers(spark: SparkSession, root: str) -> DataFrame:
-    return transfers_since(Bank(spark, root).ledger)
+    return transfers_since(Bank(spark, root).raw("bank_transactions"))
 
 
 RECENT_TRANSFERS_SQL = """
@@ -300,13 +300,13 @@ WHERE status = 'completed' AND type = 'transfer' AND created_at >= TIMESTAMP '20
 def sent_on_day(ledger: DataFrame, account_id: int, day: dt.date) -> DataFrame:
     """Exactly one row: completed KZT volume sent by one account on one day (null if none)."""
     rows = ledger.filter((F.col("from_account_id") == account_id) & (F.col("status") == "completed")
-                         & day_range("created_at", day))
+                         & day_range("created_at", day)).select("transaction_id", "amount_kzt").distinct()
     return rows.agg(F.sum("amount_kzt").cast("decimal(25,2)").alias("total_kzt"),
                     F.count(F.lit(1)).alias("n"))
 
 
 def account_daily_total(spark: SparkSession, root: str) -> DataFrame:
-    return sent_on_day(Bank(spark, root).ledger, 1, dt.date(2024, 6, 30))
+    return sent_on_day(Bank(spark, root).raw("bank_transactions"), 1, dt.date(2024, 6, 30))
 
 
 ACCOUNT_DAILY_TOTAL_SQL = """

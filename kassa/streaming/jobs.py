@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -211,7 +212,9 @@ def stream_batch_summary(spark: SparkSession, root: str) -> DataFrame:
 def _epochs_before(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
     try:
         df = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     df = df.filter(F.col("epoch") < epoch)
     return df if df.limit(1).count() else None
