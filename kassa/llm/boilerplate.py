@@ -36,7 +36,7 @@ def visible_lines(html: Column) -> Column:
     text = F.regexp_replace(text, r"<[^>]*>", "")
     for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(char))
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def drop_site_lines(pages: DataFrame, ratio: float = RATIO, least: int = LEAST_PAGES) -> DataFrame:

@@ -43,7 +43,8 @@ def frequent_values(df: DataFrame, column: str, slots: int = SLOTS) -> DataFrame
             if len(kept) > slots:
                 least = sorted(kept.values(), reverse=True)[slots]
                 kept = Counter({value: n - least for value, n in kept.items() if n > least})
-        yield pd.DataFrame({column: list(kept), "n": list(kept.values())}).astype({"n": "int64"})
+        if kept:
+            yield pd.DataFrame({column: list(kept), "n": list(kept.values())})
 
     partial = df.select(column).mapInPandas(summarise, f"{column} string, n long")
     merged = partial.groupBy(column).agg(F.sum("n").alias("n"))
