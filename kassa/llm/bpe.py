@@ -16,7 +16,7 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -199,18 +199,29 @@ class TextEncoder:
         return self.vocabulary.decode(np.frombuffer(packed, "<u4").tolist())
 
 
+_ENCODERS: dict[int, TextEncoder] = {}
+
+
+def _worker_encoder(version: int, ranks: Callable[[], dict[bytes, int]]) -> TextEncoder:
+    """This Python worker's encoder, which keeps the pieces it remembers from one task to the next."""
+    if version not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[version] = TextEncoder(ranks())
+    return _ENCODERS[version]
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text",
                      with_ids: bool = True) -> DataFrame:
     """Per document: id, ``n_tokens``, SHA-256 of the packed ids and of the decoded bytes, and the ``ids``.
 
     The vocabulary, of fixed size, goes to every executor once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared, version = docs.sparkSession.sparkContext.broadcast(ranks), hash(frozenset(ranks.items()))
     id_type = docs.schema[id_column].dataType.simpleString()
     ids_field = ", ids array<int>" if with_ids else ""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = _worker_encoder(version, lambda: shared.value)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
