@@ -1,48 +1,44 @@
 """Streaming jobs: the same answers as the batch jobs, kept current as rows arrive.
 
-Every job reads a table as a file stream with its declared schema, keeps
-its state in the checkpoint folder, and writes each micro-batch's output
-to a folder named by the batch id.  A replayed micro-batch rewrites the
-same folder with the same content, so stopping and restarting from the
-checkpoint neither loses nor repeats anything.
-
-Exact repeats of a row are dropped with ``dropDuplicatesWithinWatermark``
-on the row key, with an event-time watermark wider than the promised
-lateness (rows arrive at most three days late); state older than the
-watermark is evicted, so it stays bounded.
+Every job reads a table as a file stream with its declared schema and writes each
+micro-batch's output to a folder named by the batch id.  A replayed
+micro-batch rewrites the same folder with the same content, so stopping and
+restarting from the checkpoint neither loses nor repeats anything.
+
+The daily report, the batch summary and rapid-transfer detection are exact
+whatever the arrival order.  They store the rows they have counted in parts (days, or groups of
+senders) that copies of a row share, so a repeat is found by reading the ids of its part alone.
+Frequency detection instead drops repeats within an event-time watermark wider than
+the three days by which its rows may be late; state older than that is evicted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kassa.functions.timex import clock_hour, event_time
-from kassa.operators.relational import latest_per_key
-from kassa.plans.monitoring import RAPID_SECONDS, owners
-from kassa.plans.payroll import SUMMARY_KEY, summary_rows
-from kassa.plans.reports import report_from_totals
+from kassa.plans.monitoring import RAPID_SECONDS, completed_sends, owners, rapid_flags
+from kassa.plans.payroll import SUMMARY_KEY, batch_summary, summary_rows
+from kassa.plans.reports import daily_totals, report_from_totals
 from kassa.session import run_dir
 from kassa.sources.schemas import ROW_KEYS, SCHEMAS
-from kassa.sources.sinks import write_table
+from kassa.sources.sinks import read_stored, write_table
 from kassa.sources.tables import Bank
 
 LATENESS = "4 days"
+SENDER_GROUPS = 64
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files: str | None = None,
-                 max_files: int | None = None) -> DataFrame:
-    """Read table ``name`` under ``folder`` as a file stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", files or f"{name}.parquet")
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read table ``name`` under ``folder``, one file or a folder of them, as a stream with its declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A file stream takes the path of a single file only as a pattern.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
 
 
 def once_in_stream(stream: DataFrame, name: str, column: str) -> DataFrame:
@@ -57,34 +53,78 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
-def _latest_epoch(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+def _latest_epoch(df: DataFrame) -> DataFrame:
     top = df.agg(F.max("epoch")).scalar()
     return df.filter(F.col("epoch") == top).drop("epoch")
 
 
+def _epochs_before(spark: SparkSession, path: str, epoch: int, schema: StructType | None = None) -> DataFrame | None:
+    """What earlier micro-batches stored under ``path``, or None."""
+    try:
+        df = read_stored(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    df = df.filter(F.col("epoch") < epoch)
+    return df if df.limit(1).count() else None
+
+
+def _day_part(column: str) -> Column:
+    return F.coalesce(F.to_date(column).cast("string"), F.lit("none"))
+
+
+def store_new_rows(batch: DataFrame, path: str, epoch: int, key: str, part: Column) -> tuple[DataFrame, DataFrame]:
+    """Store the rows of a micro-batch that no earlier one brought.
+
+    Returns the new rows, and all rows stored so far in the parts they fall into.
+    Copies of a row must agree in ``part``, which takes few values.
+    """
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates([key]).withColumn("part", part)
+    schema = StructType([*rows.schema.fields, StructField("epoch", LongType())])
+    parts = [row["part"] for row in batch.select(part.alias("part")).distinct().collect()]
+    earlier = _epochs_before(spark, path, epoch, schema)
+    if earlier is not None:
+        rows = rows.join(earlier.filter(F.col("part").isin(parts)).select("part", key), ["part", key], "left_anti")
+    # Ranges spread a crowded part over several files and keep the small ones together.
+    rows.repartitionByRange("part", key).write.mode("overwrite").partitionBy("part").parquet(f"{path}/epoch={epoch}")
+    stored = read_stored(spark, path, schema).filter(F.col("part").isin(parts))
+    return (stored.filter(F.col("epoch") == epoch).drop("epoch", "part"),
+            stored.filter(F.col("epoch") <= epoch).drop("epoch", "part"))
+
+
+def add_to_totals(new: DataFrame, path: str, epoch: int, key: list[str], latest: tuple[str, ...] = ()) -> DataFrame:
+    """Totals so far: those of the last micro-batch plus ``new``, summed, or the maximum for columns ``latest``."""
+    spark = new.sparkSession
+    earlier = _epochs_before(spark, path, epoch)
+    if earlier is not None:
+        merged = _latest_epoch(earlier).unionByName(new).groupBy(*key).agg(
+            *[(F.max(c) if c in latest else F.sum(c)).alias(c) for c in new.columns if c not in key])
+        new = merged.select(*[F.col(f.name).cast(f.dataType) for f in new.schema.fields])
+    write_table(new, f"{path}/epoch={epoch}")
+    return spark.read.parquet(f"{path}/epoch={epoch}")
+
+
 # ------------------------------------------------------------ daily report
 
 def daily_report_stream(ledger: DataFrame, out: str, checkpoint: str) -> None:
-    """Keep per-(day, type) totals in state; rewrite the report after every micro-batch."""
-    spark = ledger.sparkSession
-    rows = once_in_stream(ledger, "bank_transactions", "created_at").filter(F.col("status") == "completed")
-    totals = rows.groupBy(F.to_date("created_at").alias("transaction_date"), "type").agg(
-        F.count(F.lit(1)).alias("transaction_count"), F.sum("amount_kzt").alias("total_volume_kzt"))
+    """Keep per-(day, type) totals; rewrite the report after every micro-batch."""
+    rows = ledger.filter(F.col("status") == "completed").select(
+        "transaction_id", "created_at", "type", "status", "amount_kzt")
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        write_table(batch.withColumn("_epoch", F.lit(epoch)), f"{out}/updates/epoch={epoch}")
-        current = latest_per_key(spark.read.parquet(f"{out}/updates").drop("epoch"),
-                                 ["transaction_date", "type"], ["_epoch"]).drop("_epoch")
-        write_table(report_from_totals(current), f"{out}/report/epoch={epoch}")
+        new, _ = store_new_rows(batch, f"{out}/rows", epoch, "transaction_id", _day_part("created_at"))
+        totals = add_to_totals(daily_totals(new), f"{out}/totals", epoch, ["transaction_date", "type"])
+        write_table(report_from_totals(totals), f"{out}/report/epoch={epoch}")
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    _run(rows.writeStream.foreachBatch(sink), checkpoint)
 
 
 def stream_daily_report(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_daily_report")
     daily_report_stream(table_stream(spark, root, "bank_transactions"), out, f"{out}/_checkpoint")
-    return _latest_epoch(spark, f"{out}/report")
+    return _latest_epoch(spark.read.parquet(f"{out}/report"))
 
 
 # -------------------------------------------------- high-frequency senders
@@ -115,111 +155,56 @@ def stream_suspicious_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ rapid transfers
 
-_RAPID_OUT = StructType([StructField("transaction_id", LongType()), StructField("created_at", TimestampNTZType()),
-                         StructField("amount_kzt", StringType())])
-_RAPID_STATE = StructType([StructField("rows", StringType())])
-
-
-def _rapid_state_fn(seconds: int):
-    limit_us = seconds * 1_000_000
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = pd.read_json(state.get[0], orient="split") if state.exists else pd.DataFrame(
-            {"transaction_id": [], "ts": [], "amount_kzt": [], "flagged": []})
-        new = pd.concat([b for b in batches], ignore_index=True)
-        new = pd.DataFrame({"transaction_id": new["transaction_id"].astype("int64"),
-                            "ts": new["created_at"].astype("int64") // 1000,
-                            "amount_kzt": new["amount_kzt"].astype(str), "flagged": False})
-        allrows = pd.concat([kept.astype({"transaction_id": "int64", "ts": "int64", "flagged": bool}), new],
-                            ignore_index=True).drop_duplicates("transaction_id", keep="first")
-        allrows = allrows.sort_values("transaction_id", kind="stable").reset_index(drop=True)
-        before = allrows["ts"].cummax().shift(1)
-        hit = before.notna() & (before > allrows["ts"] - limit_us)
-        fresh = hit & ~allrows["flagged"].astype(bool)
-        allrows["flagged"] = allrows["flagged"].astype(bool) | hit
-        emit = allrows.loc[fresh]
-        wm = state.getCurrentWatermarkMs()
-        if wm and wm > 0 and len(allrows):
-            # rows this far behind the watermark can no longer be within reach of a new row;
-            # the row holding the latest time is kept as the running maximum
-            floor = wm * 1000 - limit_us
-            allrows = allrows[(allrows["ts"] >= floor) | (allrows.index == allrows["ts"].idxmax())]
-        state.update((allrows.to_json(orient="split", index=False),))
-        if len(emit):
-            yield pd.DataFrame({"transaction_id": emit["transaction_id"].astype("int64"),
-                                "created_at": pd.to_datetime(emit["ts"] * 1000),
-                                "amount_kzt": emit["amount_kzt"]})
-    return fn
-
-
 def rapid_stream(ledger: DataFrame, out: str, checkpoint: str, seconds: int = RAPID_SECONDS) -> None:
-    """Per sender, keep (id, time) pairs in state; flag a row once a lower id lies under ``seconds`` before it."""
-    rows = once_in_stream(ledger, "bank_transactions", "created_at").filter(
-        (F.col("status") == "completed") & F.col("from_account_id").isNotNull()).select(
-        "transaction_id", "from_account_id", "created_at", "amount_kzt", "_et")
-    flagged = rows.groupBy("from_account_id").applyInPandasWithState(
-        _rapid_state_fn(seconds), _RAPID_OUT, _RAPID_STATE, "append", GroupStateTimeout.NoTimeout)
+    """Flag a row once any lower id of its sender lies under ``seconds`` before it, whichever arrives first.
+
+    Each micro-batch looks again at the senders it brings rows of; a flag never lapses, so
+    those not written before are new.
+    """
+    rows = completed_sends(ledger).select("transaction_id", "from_account_id", "created_at", "status", "amount_kzt")
+    group = F.pmod(F.hash("from_account_id"), F.lit(SENDER_GROUPS))
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        write_table(batch, f"{out}/alerts/epoch={epoch}")
+        new, stored = store_new_rows(batch, f"{out}/rows", epoch, "transaction_id", group)
+        history = stored.join(new.select("from_account_id").distinct(), "from_account_id", "left_semi")
+        flags = rapid_flags(history, seconds).join(history.select("transaction_id", "amount_kzt"), "transaction_id")
+        told = _epochs_before(batch.sparkSession, f"{out}/alerts", epoch)
+        if told is not None:
+            flags = flags.join(told.select("transaction_id"), "transaction_id", "left_anti")
+        write_table(flags, f"{out}/alerts/epoch={epoch}")
 
-    _run(flagged.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    _run(rows.writeStream.foreachBatch(sink), checkpoint)
 
 
 def stream_rapid_transfers(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_rapid_transfers")
     rapid_stream(table_stream(spark, root, "bank_transactions"), out, f"{out}/_checkpoint")
     bank = Bank(spark, root)
-    alerts = spark.read.parquet(f"{out}/alerts").drop("epoch")
-    senders = bank.ledger.select("transaction_id", "from_account_id")
-    return alerts.join(senders, "transaction_id").join(owners(bank.accounts, bank.customers), "from_account_id").select(
-        "transaction_id", "created_at", F.col("amount_kzt").cast("decimal(15,2)").alias("amount_kzt"),
-        "account_number", "full_name", "tin")
+    return spark.read.parquet(f"{out}/alerts").join(owners(bank.accounts, bank.customers), "from_account_id").select(
+        "transaction_id", "created_at", "amount_kzt", "account_number", "full_name", "tin")
 
 
 # -------------------------------------------------------- batch summary
 
 def batch_summary_stream(audit: DataFrame, out: str, checkpoint: str) -> None:
-    spark = audit.sparkSession
-    rows = summary_rows(once_in_stream(audit, "audit_log", "changed_at"))
-    v = F.col("_v")
-    totals = rows.groupBy(
-        F.to_date("changed_at").alias("processing_date"),
-        F.try_variant_get(v, "$.company_account", "string").alias("company_account"),
-        F.try_variant_get(v, "$.company_currency", "string").alias("currency")).agg(
-        F.count(F.lit(1)).alias("batch_count"),
-        F.sum(F.try_variant_get(v, "$.successful", "bigint")).cast("long").alias("total_successful"),
-        F.sum(F.try_variant_get(v, "$.failed", "bigint")).cast("long").alias("total_failed"),
-        F.sum(F.try_variant_get(v, "$.total_amount", "decimal(38,10)")).cast("decimal(38,10)").alias("total_amount"),
-        F.max("changed_at").alias("last_processed"))
+    """Keep the payroll batch summary; rewrite it after every micro-batch."""
+    rows = summary_rows(audit).select("log_id", "table_name", "action", "changed_at", "new_values")
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        write_table(batch.withColumn("_epoch", F.lit(epoch)), f"{out}/updates/epoch={epoch}")
-        current = latest_per_key(spark.read.parquet(f"{out}/updates").drop("epoch"), SUMMARY_KEY, ["_epoch"])
-        write_table(current.drop("_epoch"), f"{out}/summary/epoch={epoch}")
+        new, _ = store_new_rows(batch, f"{out}/rows", epoch, "log_id", _day_part("changed_at"))
+        add_to_totals(batch_summary(new), f"{out}/summary", epoch, SUMMARY_KEY, latest=("last_processed",))
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    _run(rows.writeStream.foreachBatch(sink), checkpoint)
 
 
 def stream_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_batch_summary")
     batch_summary_stream(table_stream(spark, root, "audit_log"), out, f"{out}/_checkpoint")
-    return _latest_epoch(spark, f"{out}/summary")
+    return _latest_epoch(spark.read.parquet(f"{out}/summary"))
 
 
 # ------------------------------------------------------------ transfer run
 
-def _epochs_before(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    df = df.filter(F.col("epoch") < epoch)
-    return df if df.limit(1).count() else None
-
-
 def transfer_stream(requests: DataFrame, bank: Bank, out: str, checkpoint: str) -> None:
     """Settle and post requests micro-batch by micro-batch.
 

@@ -13,12 +13,11 @@ from kassa.sources.tables import Bank
 from tests.compare import assert_same_rows, rows_of_spark
 
 
-def _split(root, name, folder, parts=5):
-    table = pq.read_table(os.path.join(root, f"{name}.parquet"))
-    os.makedirs(folder, exist_ok=True)
+def _newest_first(root, name, column, parts=4):
+    """The table's rows in ``parts`` slices, the latest first, each with the first row of the slice before."""
+    table = pq.read_table(os.path.join(root, f"{name}.parquet")).sort_by([(column, "descending")])
     step = -(-table.num_rows // parts)
-    for i in range(parts):
-        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+    return [table.slice(max(i * step - 1, 0), step + 1) for i in range(parts)]
 
 
 @pytest.mark.parametrize("name,batch", [
@@ -33,29 +32,32 @@ def test_stream_equals_batch(spark, name, batch, sf001):
     assert_same_rows(rows_of_spark(got, want.columns), rows_of_spark(want))
 
 
-def test_daily_report_in_several_batches_with_restart(spark, sf001, tmp_path):
-    src = str(tmp_path / "src")
-    _split(sf001, "bank_transactions", src)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    stream = jobs.table_stream(spark, src, "bank_transactions", files="*.parquet", max_files=1)
-    jobs.daily_report_stream(stream, out, ck)
-    jobs.daily_report_stream(jobs.table_stream(spark, src, "bank_transactions", files="*.parquet"), out, ck)
-    got = jobs._latest_epoch(spark, out + "/report")
-    want = reports.daily_report(Bank(spark, sf001).ledger)
+@pytest.mark.parametrize("job,name,column,stored,batch", [
+    (jobs.daily_report_stream, "bank_transactions", "created_at", "report",
+     lambda bank: reports.daily_report(bank.ledger)),
+    (jobs.rapid_stream, "bank_transactions", "created_at", "alerts",
+     lambda bank: monitoring.rapid_flags(bank.ledger)),
+    (jobs.batch_summary_stream, "audit_log", "changed_at", "summary",
+     lambda bank: payroll.batch_summary(bank.audit)),
+])
+def test_newest_rows_first_with_a_restart(spark, sf0001, tmp_path, job, name, column, stored, batch):
+    """The table is a folder that grows; the job stops after half of its files and starts again."""
+    folder = tmp_path / "source" / f"{name}.parquet"
+    folder.mkdir(parents=True)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for i, part in enumerate(_newest_first(sf0001, name, column)):
+        pq.write_table(part, folder / f"part-{i}.parquet")
+        os.utime(folder / f"part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+        if i % 2:
+            job(jobs.table_stream(spark, str(tmp_path / "source"), name, max_files=1), out, checkpoint)
+    got = spark.read.parquet(f"{out}/{stored}")
+    assert got.select("epoch").distinct().count() >= (1 if stored == "alerts" else 4)
+    got = got if stored == "alerts" else jobs._latest_epoch(got)
+    want = batch(Bank(spark, sf0001))
+    assert want.count() > 0
     assert_same_rows(rows_of_spark(got, want.columns), rows_of_spark(want))
 
 
-def test_rapid_in_several_batches(spark, sf001, tmp_path):
-    src = str(tmp_path / "src")
-    _split(sf001, "bank_transactions", src)
-    out = str(tmp_path / "out")
-    jobs.rapid_stream(jobs.table_stream(spark, src, "bank_transactions", files="*.parquet", max_files=1), out,
-                      str(tmp_path / "ck"))
-    got = sorted(r[0] for r in spark.read.parquet(out + "/alerts").select("transaction_id").collect())
-    want = sorted(r[0] for r in monitoring.rapid_flags(Bank(spark, sf001).ledger).select("transaction_id").collect())
-    assert got == want
-
-
 def test_streamed_transfers_settle_each_request_once(spark, sf0001):
     rows = jobs.stream_transfer_run(spark, sf0001).collect()
     ids = [r["request_id"] for r in rows]
