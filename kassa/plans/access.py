@@ -27,19 +27,18 @@ def held_records(grants: DataFrame) -> DataFrame:
     return latest.filter(F.col("action") == "grant")
 
 
-def role_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def role_closure(edges: DataFrame) -> DataFrame:
     """All (member, role) pairs reachable through one or more membership edges."""
     edges = edges.select("member", "role").distinct()
     closure = checkpointed(edges)
     delta = closure
     step = edges.select(F.col("member").alias("role"), F.col("role").alias("next_role"))
-    for _ in range(max_rounds):
+    while True:
         found = delta.join(step, "role").select("member", F.col("next_role").alias("role")).distinct()
         delta = checkpointed(found.join(closure, ["member", "role"], "left_anti"))
         if delta.limit(1).count() == 0:
             return closure
         closure = checkpointed(closure.unionByName(delta))
-    raise RuntimeError("role graph deeper than the round limit")
 
 
 def privileges(grants: DataFrame) -> DataFrame:
