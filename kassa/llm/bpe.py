@@ -18,6 +18,7 @@ import re
 import struct
 from collections.abc import Callable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -79,8 +80,12 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        # Every ending of a token: the token it is itself, or -1.
-        self._endings = {token[i:]: -1 for token in ranks for i in range(len(token))} | ranks
+        # Finds every token in a text, a character a byte, in the order of where they end.
+        finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            finder.add_word(token.decode("latin-1"), (len(token), rank))
+        finder.make_automaton()
+        self._ending_tokens = finder.iter
         self._edges: dict[int, tuple[list, list]] = {}
         self._apart: dict[tuple[int, int], bool] = {}
 
@@ -135,23 +140,21 @@ class Vocabulary:
 
     def last_tokens(self, data: bytes, last: list[int]) -> list[int]:
         """The entries that ``last`` still lacks for the prefixes of ``data``."""
-        known, endings, pairs, apart = last[-self.longest:], self._endings.get, self._apart.get, self.apart
-        shift, first = len(last) - len(known), len(last)
-        for end in range(first, len(data) + 1):
-            fits, start = [], end - 1
-            while start >= 0 and (token := endings(data[start:end])) is not None:
-                if token >= 0:
-                    fits.append((start, token))
-                start -= 1
-            for start, token in reversed(fits):
-                if start:
-                    pair = known[start - shift], token
-                    joined = pairs(pair)
-                    if not (apart(*pair) if joined is None else joined):
-                        continue
-                known.append(token)
-                break
-        return known[first - shift:]
+        base = max(0, len(last) - self.longest)  # no token that ends later begins before
+        known, first, pairs, apart = last[base:], len(last) - base, self._apart.get, self.apart
+        filled = first - 1
+        for end, (size, token) in self._ending_tokens(data[base:].decode("latin-1")):
+            if end < filled:
+                continue  # that prefix has its token
+            start = end + 1 - size
+            if start or base:
+                pair = known[start], token
+                joined = pairs(pair)
+                if not (apart(*pair) if joined is None else joined):
+                    continue
+            known.append(token)
+            filled += 1
+        return known[first:]
 
     def encode_piece(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
