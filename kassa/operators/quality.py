@@ -79,14 +79,15 @@ class UniqueKey:
     cols: list[str]
 
 
-def enforce_unique(df: DataFrame, keys: list[UniqueKey], order: str, max_rounds: int = 1000) -> DataFrame:
+def enforce_unique(df: DataFrame, keys: list[UniqueKey], order: str) -> DataFrame:
     """Add ``unique_failed`` (name of the key a row lost on, or null).
 
     ``df`` must hold one row per value of ``order`` (collapse exact copies
     first).  Rows are judged as if inserted one at a time in ascending
     ``order``.  Each round costs one aggregation and one join per key; the
     number of rounds is the length of the longest chain of conflicts, and
-    each round's state is checkpointed.
+    each round's state is checkpointed.  Every round accepts at least the first
+    row still undecided, so the rounds end.
     """
     # one row per order value, so a key that is the order column itself cannot collide
     keys = [k for k in keys if k.cols != [order]]
@@ -95,7 +96,7 @@ def enforce_unique(df: DataFrame, keys: list[UniqueKey], order: str, max_rounds:
     if len(keys) == 1:
         return _first_on_key(df, keys[0], order)
     state = df.withColumn("unique_failed", F.lit(None).cast("string")).withColumn("_state", F.lit("pending"))
-    for _ in range(max_rounds):
+    while True:
         pending = F.col("_state") == "pending"
         first_everywhere = F.lit(True)
         scored = state
@@ -117,7 +118,6 @@ def enforce_unique(df: DataFrame, keys: list[UniqueKey], order: str, max_rounds:
         state = checkpointed(scored)
         if state.filter(F.col("_state") == "pending").limit(1).count() == 0:
             return state.drop("_state")
-    raise RuntimeError("unique-key resolution did not settle")
 
 
 def _first_on_key(df: DataFrame, key: UniqueKey, order: str) -> DataFrame:

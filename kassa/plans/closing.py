@@ -1,13 +1,15 @@
 """End-of-day close: one scheduled entry point for the bank's daily jobs.
 
-Steps, each writing a complete table folder so later steps read stored
-results rather than recomputing earlier ones:
+Each step works on the tables as the steps before it left them:
 
 1. validate the opening snapshot under the declared rules (quarantine);
 2. settle and post the day's transfer requests on the validated tables;
 3. run payroll on the balances and ledger left by the transfers;
-4. refresh the batch summary and publish the daily report, the customer
-   balance summary and the suspicious-activity list.
+4. publish the batch summary, the daily report, the customer balance summary
+   and the suspicious-activity list, salaries included.
+
+Tables that a step leaves alone are read where they are.  The ledger after a step is
+the stored ledger together with the rows the step wrote, so it is never copied.
 
 The result lists each step with the folder it wrote and its row count.
 """
@@ -15,57 +17,41 @@ The result lists each step with the folder it wrote and its row count.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kassa.plans import integrity, monitoring, payroll, reports, transfers
 from kassa.session import run_dir
 from kassa.sources.sinks import write_table
-from kassa.sources.tables import read_table
-
-SNAPSHOT_TABLES = ["customers", "accounts", "exchange_rates", "bank_transactions", "transfer_requests",
-                   "salary_batches", "audit_log"]
-
-
-def _snapshot(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> str:
-    for name, df in tables.items():
-        write_table(df, f"{folder}/{name}.parquet")
-    return folder
+from kassa.sources.tables import Bank, read_table
 
 
 def close_day(spark: SparkSession, root: str, out: str) -> DataFrame:
-    steps = []
     specs = integrity.bank_load()
     counts = integrity.validated_load(spark, {s.name: read_table(spark, root, s.name) for s in specs}, specs,
                                       f"{out}/validation")
     write_table(counts, f"{out}/validation/counts")
-    steps.append(("validate", f"{out}/validation/counts"))
-    opening = {s.name: spark.read.parquet(f"{out}/validation/accepted/{s.name}") for s in specs}
-    for name in ("transfer_requests", "salary_batches", "audit_log"):
-        opening[name] = read_table(spark, root, name)
-    day0 = _snapshot(spark, f"{out}/opening", opening)
+    tables = {s.name: spark.read.parquet(f"{out}/validation/accepted/{s.name}") for s in specs}
 
-    transfers.run_transfers(spark, day0, f"{out}/transfers")
-    steps.append(("transfers", f"{out}/transfers/outcomes"))
-    after = dict(opening)
-    balances = spark.read.parquet(f"{out}/transfers/balances").withColumnRenamed("balance", "_b")
-    after["accounts"] = read_table(spark, day0, "accounts").join(balances, "account_id", "left").withColumn(
-        "balance", F.col("_b")).drop("_b")
+    bank = Bank(spark, root, tables)
+    transfers.process_transfers(bank, f"{out}/transfers")
+    balances = spark.read.parquet(f"{out}/transfers/balances")
+    accounts = bank.accounts.drop("balance").join(balances, "account_id", "left").select(*bank.accounts.columns)
+    write_table(accounts, f"{out}/transfers/accounts")
     posted = spark.read.parquet(f"{out}/transfers/ledger_rows").drop("request_id")
-    after["bank_transactions"] = read_table(spark, day0, "bank_transactions").unionByName(posted)
-    day1 = _snapshot(spark, f"{out}/after_transfers", {k: v for k, v in after.items()
-                                                         if k in ("accounts", "bank_transactions")})
-    for name in SNAPSHOT_TABLES:
-        if name not in ("accounts", "bank_transactions"):
-            write_table(read_table(spark, day0, name), f"{day1}/{name}.parquet")
+    tables = tables | {"accounts": spark.read.parquet(f"{out}/transfers/accounts"),
+                       "bank_transactions": tables["bank_transactions"].unionByName(posted)}
 
-    payroll.run_payroll(spark, day1, f"{out}/payroll")
-    steps.append(("payroll", f"{out}/payroll/outcomes"))
+    payroll.process_payroll(Bank(spark, root, tables), f"{out}/payroll")
+    salaries = spark.read.parquet(f"{out}/payroll/ledger_rows").drop("batch_id", "position")
+    closing = Bank(spark, root, tables | {"accounts": spark.read.parquet(f"{out}/payroll/balances"),
+                                          "bank_transactions": tables["bank_transactions"].unionByName(salaries)})
     publish = {
-        "batch_summary": payroll.batch_summary(read_table(spark, day1, "audit_log")),
-        "daily_transaction_report": reports.daily_transaction_report(spark, day1),
-        "customer_balance_summary": reports.customer_balance_summary(spark, day1),
-        "suspicious_activity": monitoring.suspicious_activity(spark, day1),
+        "daily_transaction_report": reports.daily_report(closing.movements),
+        "customer_balance_summary": reports.balance_summary(closing.customers, closing.accounts, closing.rates,
+                                                            closing.movements),
+        "suspicious_activity": monitoring.suspicious(closing.movements, closing.accounts, closing.customers),
     }
+    steps = [("validate", f"{out}/validation/counts"), ("transfers", f"{out}/transfers/outcomes"),
+             ("payroll", f"{out}/payroll/outcomes"), ("batch_summary", f"{out}/payroll/batch_summary")]
     for name, df in publish.items():
         write_table(df, f"{out}/reports/{name}")
         steps.append((name, f"{out}/reports/{name}"))

@@ -71,7 +71,8 @@ def ingest_audit(audit: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def store_audit(accepted: DataFrame, quarantine: DataFrame, out: str) -> DataFrame:
-    write_table(accepted.withColumn("day", F.to_date("changed_at")), f"{out}/accepted", partition_by=["day"])
+    write_table(accepted.withColumn("day", F.to_date("changed_at")), f"{out}/accepted", partition_by=["day"],
+                sort_within=["log_id"])
     write_table(quarantine, f"{out}/quarantine")
     return accepted.sparkSession.read.parquet(f"{out}/accepted").drop("day")
 
@@ -264,7 +265,7 @@ def last_activity(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
 def account_last_activity(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
     out = f"{_out(spark, 'account_last_activity')}/accounts"
-    write_table(last_activity(bank.accounts, bank.ledger), out)
+    write_table(last_activity(bank.accounts, bank.movements), out)
     return spark.read.parquet(out).select("account_id", "last_activity", "n_completed")
 
 
@@ -288,7 +289,7 @@ def freeze_accounts(accounts: DataFrame, flagged_numbers: DataFrame) -> DataFram
 
 def freeze_flagged_accounts(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
-    flagged = suspicious(bank.ledger, bank.accounts, bank.customers).select("account_number")
+    flagged = suspicious(bank.movements, bank.accounts, bank.customers).select("account_number")
     frozen = freeze_accounts(bank.accounts, flagged)
     write_table(frozen.drop("changed").select(*bank.accounts.columns), f"{_out(spark, 'freeze_flagged_accounts')}/accounts")
     return frozen.select("account_id", "is_active", "changed")
@@ -364,7 +365,7 @@ SELECT transaction_id, created_at, amount_kzt FROM (SELECT DISTINCT * FROM bank_
 def clustered_copy(ledger: DataFrame, path: str) -> DataFrame:
     """Ledger partitioned by day and ordered by sender within each day."""
     with_day = ledger.withColumn("day", F.to_date("created_at"))
-    write_table(with_day, path, partition_by=["day"], sort_within=["from_account_id"])
+    write_table(with_day, path, partition_by=["day"], sort_within=["from_account_id", "transaction_id"])
     return ledger.sparkSession.read.parquet(path)
 
 

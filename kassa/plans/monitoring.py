@@ -64,7 +64,7 @@ def rapid_flags(ledger: DataFrame, seconds: int = RAPID_SECONDS, chunk: int = ID
     earlier chunks comes from a prefix maximum over per-chunk maxima.
     """
     rows = completed_sends(ledger).select(
-        "transaction_id", "from_account_id", "created_at",
+        "transaction_id", "from_account_id", "created_at", "amount_kzt",
         F.floor(F.col("transaction_id") / F.lit(chunk)).alias("chunk"))
     inside = Window.partitionBy("from_account_id", "chunk").orderBy("transaction_id").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -75,14 +75,12 @@ def rapid_flags(ledger: DataFrame, seconds: int = RAPID_SECONDS, chunk: int = ID
     latest_lower = F.greatest(F.col("in_chunk"), F.col("before_chunk"))
     cutoff = F.col("created_at") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
     flagged = rows.join(prior, ["from_account_id", "chunk"]).filter(latest_lower > cutoff)
-    return flagged.select("transaction_id", "from_account_id", "created_at")
+    return flagged.select("transaction_id", "from_account_id", "created_at", "amount_kzt")
 
 
 def rapid_transfers(ledger: DataFrame, accounts: DataFrame, customers: DataFrame,
                     seconds: int = RAPID_SECONDS) -> DataFrame:
-    flags = rapid_flags(ledger, seconds)
-    amounts = ledger.select("transaction_id", "amount_kzt")
-    return flags.join(owners(accounts, customers), "from_account_id").join(amounts, "transaction_id").select(
+    return rapid_flags(ledger, seconds).join(owners(accounts, customers), "from_account_id").select(
         "transaction_id", "created_at", "amount_kzt", "account_number", "full_name", "tin")
 
 
@@ -101,7 +99,7 @@ def suspicious(ledger: DataFrame, accounts: DataFrame, customers: DataFrame) ->
 
 def _bank(spark, root):
     bank = Bank(spark, root)
-    return bank.ledger, bank.accounts, bank.customers
+    return bank.movements, bank.accounts, bank.customers
 
 
 def flag_large_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +180,7 @@ def fanout(ledger: DataFrame, min_receivers: int = 20) -> DataFrame:
 
 
 def sender_fanout(spark: SparkSession, root: str) -> DataFrame:
-    return fanout(Bank(spark, root).ledger)
+    return fanout(Bank(spark, root).movements)
 
 
 SENDER_FANOUT_SQL = """
@@ -212,7 +210,7 @@ def approx_fanout(ledger: DataFrame, lg_k: int = 12) -> DataFrame:
 
 
 def approx_sender_fanout(spark: SparkSession, root: str) -> DataFrame:
-    return approx_fanout(Bank(spark, root).ledger)
+    return approx_fanout(Bank(spark, root).movements)
 
 
 def approx_daily_senders(ledger: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -242,11 +240,11 @@ def description_search(ledger: DataFrame, patterns=SEARCH_PATTERNS, lo=SEARCH_RA
         match = cond if match is None else (match | cond)
     rows = ledger.filter(F.col("amount_kzt").between(F.lit(lo).cast("decimal(15,2)"), F.lit(hi).cast("decimal(15,2)"))
                          & match)
-    return rows.select("transaction_id", "amount_kzt", "description")
+    return rows.select("transaction_id", "amount_kzt", "description").distinct()
 
 
 def ledger_description_search(spark: SparkSession, root: str) -> DataFrame:
-    return description_search(Bank(spark, root).ledger)
+    return description_search(Bank(spark, root).raw("bank_transactions"))
 
 
 LEDGER_DESCRIPTION_SEARCH_SQL = """

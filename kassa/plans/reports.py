@@ -53,7 +53,7 @@ def daily_report(ledger: DataFrame) -> DataFrame:
 
 
 def daily_transaction_report(spark: SparkSession, root: str) -> DataFrame:
-    return daily_report(Bank(spark, root).ledger)
+    return daily_report(Bank(spark, root).movements)
 
 
 DAILY_TRANSACTION_REPORT_SQL = """
@@ -86,7 +86,7 @@ def hourly_volume(ledger: DataFrame) -> DataFrame:
 
 
 def hourly_transaction_volume(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_volume(Bank(spark, root).ledger)
+    return hourly_volume(Bank(spark, root).movements)
 
 
 HOURLY_TRANSACTION_VOLUME_SQL = """
@@ -126,7 +126,7 @@ def transfer_totals(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def daily_transfer_totals(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
-    return transfer_totals(bank.ledger, bank.accounts)
+    return transfer_totals(bank.movements, bank.accounts)
 
 
 DAILY_TRANSFER_TOTALS_SQL = """
@@ -208,7 +208,7 @@ FROM s LEFT JOIN u ON u.customer_id = s.customer_id
 
 def customer_balance_summary(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
-    return balance_summary(bank.customers, bank.accounts, bank.rates, bank.ledger)
+    return balance_summary(bank.customers, bank.accounts, bank.rates, bank.movements)
 
 
 def leaderboard(summary: DataFrame, k: int = 10) -> DataFrame:

@@ -19,9 +19,13 @@ MARKER_SCHEMA = "stage string, rows long"
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet, optionally partitioned by columns and sorted within files."""
+    """Write ``df`` as Parquet, optionally partitioned by columns and sorted within files.
+
+    Tasks take ranges of the partition and sort columns together, so a crowded
+    partition is spread over several tasks and files.
+    """
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.repartitionByRange(*partition_by, *(sort_within or []))
     if sort_within:
         df = df.sortWithinPartitions(*((partition_by or []) + sort_within))
     writer = df.write.mode(mode)

@@ -33,18 +33,35 @@ def read_once(spark: SparkSession, root: str, name: str) -> DataFrame:
     return once(read_table(spark, root, name), name)
 
 
+# What the reports need to know of a ledger row.
+MOVEMENT = ("transaction_id", "from_account_id", "to_account_id", "type", "status", "amount_kzt", "created_at")
+
+
 class Bank:
-    """The bank's tables under one folder, read lazily with declared schemas."""
+    """The bank's tables under one folder, read lazily with declared schemas.
+
+    ``tables`` gives newer versions of some tables by name, such as the accounts after posting.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.tables = tables or {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.root, name)
 
     def once(self, name: str) -> DataFrame:
-        return read_once(self.spark, self.root, name)
+        return once(self.raw(name), name)
+
+    @property
+    def movements(self) -> DataFrame:
+        """Ledger rows without rates and descriptions, repeats counted once.
+
+        Repeats agree in every column, so all of these columns can take part in
+        removing them.  Filters on any column then still reach the Parquet scan.
+        """
+        return self.raw("bank_transactions").select(*MOVEMENT).distinct()
 
     @property
     def customers(self) -> DataFrame:

@@ -167,7 +167,7 @@ def rapid_stream(ledger: DataFrame, out: str, checkpoint: str, seconds: int = RA
     def sink(batch: DataFrame, epoch: int) -> None:
         new, stored = store_new_rows(batch, f"{out}/rows", epoch, "transaction_id", group)
         history = stored.join(new.select("from_account_id").distinct(), "from_account_id", "left_semi")
-        flags = rapid_flags(history, seconds).join(history.select("transaction_id", "amount_kzt"), "transaction_id")
+        flags = rapid_flags(history, seconds)
         told = _epochs_before(batch.sparkSession, f"{out}/alerts", epoch)
         if told is not None:
             flags = flags.join(told.select("transaction_id"), "transaction_id", "left_anti")

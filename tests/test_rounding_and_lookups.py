@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kassa.functions.money import percent_change, percent_of
-from kassa.plans import maintenance, payroll, reports
+from kassa.plans import maintenance, monitoring, payroll, reports
 
 
 def test_growth_is_rounded_once(spark):
@@ -27,7 +27,9 @@ def test_share_of_a_limit(spark):
 
 
 @pytest.mark.parametrize("lookup, column", [
-    (reports.customer_by_tin, "tin"), (reports.recent_transfers, "created_at"), (reports.account_daily_total, "from_account_id")])
+    (reports.customer_by_tin, "tin"), (reports.recent_transfers, "created_at"), (reports.account_daily_total, "from_account_id"),
+    (reports.daily_transaction_report, "status"), (monitoring.flag_large_transactions, "amount_kzt"),
+    (monitoring.sender_fanout, "to_account_id")])
 def test_filters_reach_the_scan(spark, sf0001, lookup, column):
     text = io.StringIO()
     with contextlib.redirect_stdout(text):
