@@ -59,7 +59,7 @@ def _numbered(pattern: str, group: int) -> str:
     return pattern.replace(r"\1", rf"\{group}")
 
 
-PATTERN = r"(?<![\p{L}\d@(+])(?:" + "|".join(_numbered(mention, 1) for mention, _ in KINDS.values()) + ")"
+PATTERN = r"(?<![\p{L}\d@+])(?:" + "|".join(_numbered(mention, 1) for mention, _ in KINDS.values()) + ")"
 
 
 def _by_kind(kind: Column, values: dict[str, Column], other: Column) -> Column:
