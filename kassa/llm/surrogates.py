@@ -95,9 +95,9 @@ def _canonical(value: Column) -> Column:
     return F.lower(F.regexp_replace(value, r"[^\p{L}\p{Nd}]", ""))
 
 
-def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
+def _surrogate(kind: Column, value: Column, attempt: int, key: str) -> Column:
     """A keyed replacement for a canonical value; another one for each attempt."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string")), 512)
+    digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, F.lit(str(attempt))), 512)
 
     def number(i: Column | int, modulus: int) -> Column:
         place = F.pmod(F.lit(i) * 4, F.lit(124)).cast("int") + 1
@@ -112,14 +112,11 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
         F.substring(value, i + 1, F.lit(1)).rlike("[0-9]"), number(i, 10).cast("string")).otherwise(
         F.char(97 + number(i, 1 << 16) % letters))), "")
     address = F.concat_ws(".", *[(number(i, 254) + 1).cast("string") for i in range(4)])
-    # A name that is taken grows by a hyphenated second one.
-    more = attempt > 0
-    names = {f"given {k}": F.concat(pick(0, n), F.when(more, F.concat(F.lit("-"), pick(1, n), F.when(
-        attempt > 2, F.concat(F.lit("-"), pick(2, n))).otherwise(""))).otherwise("")) for k, n in GIVEN.items()}
+    # Each attempt adds a hyphenated part, so names never run out.
+    parts = range(attempt + 1)
+    names = {f"given {k}": F.concat_ws("-", *[pick(i, n) for i in parts]) for k, n in GIVEN.items()}
     for script, (heads, tails) in SURNAMES.items():
-        second = F.when(more, F.concat(F.lit("-"), pick(2, heads), pick(3, tails), F.when(
-            attempt > 4, F.concat(F.lit("-"), pick(4, heads), pick(5, tails))).otherwise(""))).otherwise("")
-        names[f"surname {script}"] = F.concat(pick(0, heads), pick(1, tails), second)
+        names[f"surname {script}"] = F.concat_ws("-", *[F.concat(pick(2 * i, heads), pick(2 * i + 1, tails)) for i in parts])
     return _by_kind(kind, names | {"ip": address}, swapped)
 
 
@@ -143,7 +140,7 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     real = values.select("kind", F.col("value").alias("taken"))
     settled, pending, attempt = None, values, 0
     while pending.limit(1).count():
-        surrogate = _surrogate(F.col("kind"), F.col("value"), F.lit(attempt), key)
+        surrogate = _surrogate(F.col("kind"), F.col("value"), attempt, key)
         offered = stored(pending.select("kind", "value", surrogate.alias("surrogate"),
                                         _canonical(surrogate).alias("taken")), f"offered_{attempt}")
         blocked = real if settled is None else real.unionByName(
