@@ -1,7 +1,8 @@
 """Private data replaced by surrogates of the same kind.
 
 E-mail addresses, phone and card numbers, national ids, IP addresses, access
-keys, passwords and titled names are found by pattern.  Every distinct value gets
+keys, passwords and titled names are found by pattern, and the words of a titled name
+wherever else the same text has them with a capital.  Every distinct value gets
 one surrogate for the whole corpus, derived from it with a secret key: letters
 become letters, digits digits, punctuation and case stay, names keep gender and
 script.  The surrogates are then checked against each other and against all real
@@ -39,14 +40,17 @@ SURNAMES = {
 }
 
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+_NAME = r"\p{Lu}(?:\p{L}|['’-](?![sS](?!\p{L}))(?=\p{L}))+"  # without a possessive 's
+# National numbers: in groups of 3, 3 and 4, or nine digits and more from a trunk 0 on that are no date.
+_NATIONAL = (r"(?:1[ .-])?[2-9]\d{2}(?<dash>[ .-])\d{3}\k<dash>\d{4}(?!\d)|"
+             r"(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))(?=(?:[ /.-]?\d){9})0[1-9]\d{0,3}(?:[ /.-]?\d{2,8}){1,5}(?!\d)")
 # Kinds with the pattern of a whole mention and that of the part that stays as it is.
 KINDS = {
     "email": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", "^"),
     "ip": (r"(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)", "^"),
-    "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
-              r"^\+\d{1,3}(?=[ .-]|\()"),
-    "card": (r"[3-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)", r"^\d"),
+    "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|" + _NATIONAL,
+              r"^\+\d{1,3}(?=[ .-]|\()|^0|^1(?=[ .-])"),
+    "card": (r"[3-6]\d{3}(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>\d{1,7}(?!\d)", r"^\d"),
     "national_id": (r"\d{3}-\d{2}-\d{4}(?![\d-])", "^"),
     "access_key": (r"A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])", "^A[KS]IA"),
     "secret": (r"(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_/+.-]{8,}",
@@ -55,11 +59,7 @@ KINDS = {
 }
 
 
-def _numbered(pattern: str, group: int) -> str:
-    return pattern.replace(r"\1", rf"\{group}")
-
-
-PATTERN = r"(?<![\p{L}\d@+])(?:" + "|".join(_numbered(mention, 1) for mention, _ in KINDS.values()) + ")"
+PATTERN = r"(?<![\p{L}\d@+])(?:" + "|".join(mention for mention, _ in KINDS.values()) + ")"
 
 
 def _by_kind(kind: Column, values: dict[str, Column], other: Column) -> Column:
@@ -90,6 +90,18 @@ def _parts(mention: Column, kind: Column) -> Column:
     return F.struct(label.alias("label"), F.when(kind == "name", named).otherwise(plain).alias("values"))
 
 
+def _names(mentions: Column) -> Column:
+    """The words of all titled names among the mentions: [(kind, value)]."""
+    titled = F.filter(mentions, lambda mention: mention.rlike(f"^(?:{KINDS['name'][0]})$"))
+    return F.array_distinct(F.flatten(F.transform(titled, lambda mention: _parts(mention, F.lit("name"))["values"])))
+
+
+def _pattern_with(names: Column) -> Column:
+    """PATTERN, or one of the names on its own with a capital; longer names come before their beginnings."""
+    words = F.reverse(F.array_sort(F.array_distinct(F.transform(names, lambda name: F.lower(name["value"])))))
+    return F.concat(F.lit(PATTERN + r"|(?<![\p{L}\d])(?=\p{Lu})(?iu:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+
+
 def _canonical(value: Column) -> Column:
     """What two mentions of the same value share: letters and digits in lower case."""
     return F.lower(F.regexp_replace(value, r"[^\p{L}\p{Nd}]", ""))
@@ -156,11 +168,23 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
 def replace_private(docs: DataFrame, key: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: id, ``text`` with surrogates, ``n_mentions`` and ``kinds``, the kinds found, sorted."""
     text = F.col(text_column)
-    found = stored(docs.filter(text.rlike(PATTERN)).select(
+    found = docs.filter(text.rlike(PATTERN)).select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), text.alias("text"),
-        F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)).alias("mentions")), "texts_with_private_data")
-    mentions = found.select("row", F.explode(F.array_distinct("mentions")).alias("mention")).withColumn(
-        "kind", _kind(F.col("mention"))).withColumn("parts", _parts(F.col("mention"), F.col("kind")))
+        F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)).alias("mentions")).withColumn("names", _names(F.col("mentions")))
+    named, pattern = F.size("names") > 0, _pattern_with(F.col("names"))
+    found = stored(found.select(
+        "row", "id", "text", "names",
+        F.when(named, F.regexp_extract_all("text", pattern, F.lit(0))).otherwise(F.col("mentions")).alias("mentions"),
+        F.when(named, F.split("text", pattern, -1)).otherwise(F.split("text", PATTERN, -1)).alias("gaps")).drop("text"),
+        "texts_with_private_data")
+    mentions = found.select("row", "names", F.explode(F.array_distinct("mentions")).alias("mention")).withColumn(
+        "kind", _kind(F.col("mention")))
+    # A name on its own has the kind of the same word after a title.
+    same = F.filter("names", lambda name: _canonical(name["value"]) == _canonical(F.col("mention")))
+    alone = F.struct(F.lit("").alias("label"), F.array(F.struct(
+        F.array_min(F.transform(same, lambda name: name["kind"])).alias("kind"), F.col("mention").alias("value"))).alias("values"))
+    mentions = mentions.withColumn("parts", F.when(F.col("kind").isNull(), alone).otherwise(
+        _parts(F.col("mention"), F.col("kind")))).withColumn("kind", F.coalesce("kind", F.lit("name")))
     values = mentions.select("row", "mention", F.col("kind").alias("found"), "parts.label",
                              F.posexplode("parts.values")).select(
         "row", "mention", "found", "label", "pos", "col.*").withColumn("canonical", _canonical(F.col("value")))
@@ -173,10 +197,9 @@ def replace_private(docs: DataFrame, key: str, id_column: str = "doc_id", text_c
     swaps = per_mention.groupBy("row").agg(
         F.map_from_entries(F.collect_list(F.struct("mention", F.concat("label", "new")))).alias("swaps"),
         F.array_join(F.array_sort(F.collect_set("found")), ",").alias("kinds"))
-    gaps = F.split(F.col("text"), PATTERN, -1)
     new = F.concat(F.transform("mentions", lambda mention: F.element_at("swaps", mention)), F.array(F.lit("")))
     treated = found.join(swaps, "row").select(
-        F.col("id").alias(id_column), F.array_join(F.zip_with(gaps, new, lambda gap, word: F.concat(gap, word)), "").alias("text"),
+        F.col("id").alias(id_column), F.array_join(F.zip_with("gaps", new, lambda gap, word: F.concat(gap, word)), "").alias("text"),
         F.size("mentions").alias("n_mentions"), "kinds")
     clean = docs.filter(~F.coalesce(text.rlike(PATTERN), F.lit(False))).select(
         F.col(id_column), text.alias("text"), F.lit(0).alias("n_mentions"), F.lit("").alias("kinds"))
