@@ -10,7 +10,7 @@ values; one that is taken is derived anew, so different people stay different an
 mentions of one person stay the same.
 
 Defined results: null texts stay null, texts without private data are returned
-unchanged, repeated rows are each treated, and a value written in two formats keeps each format.
+unchanged, numbers without a card's valid check digit are no cards, repeated rows are each treated, and a value written in two formats keeps each format.
 """
 
 from __future__ import annotations
@@ -41,16 +41,16 @@ SURNAMES = {
 
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
 _NAME = r"\p{Lu}(?:\p{L}|['’-](?![sS](?!\p{L}))(?=\p{L}))+"  # without a possessive 's
-# National numbers: in groups of 3, 3 and 4, or nine digits and more from a trunk 0 on that are no date.
+# National numbers: in groups of 3, 3 and 4, or nine digits and more from a trunk 0 on, no date and not 13 in a row.
 _NATIONAL = (r"(?:1[ .-])?[2-9]\d{2}(?<dash>[ .-])\d{3}\k<dash>\d{4}(?!\d)|"
-             r"(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))(?=(?:[ /.-]?\d){9})0[1-9]\d{0,3}(?:[ /.-]?\d{2,8}){1,5}(?!\d)")
+             r"(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))(?=(?:[ /.-]?\d){9})(?!\d{13})0[1-9]\d{0,3}(?:[ /.-]?\d{2,8}){1,5}(?!\d)")
 # Kinds with the pattern of a whole mention and that of the part that stays as it is.
 KINDS = {
     "email": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", "^"),
     "ip": (r"(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)", "^"),
     "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|" + _NATIONAL,
               r"^\+\d{1,3}(?=[ .-]|\()|^0|^1(?=[ .-])"),
-    "card": (r"[3-6]\d{3}(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>\d{1,7}(?!\d)", r"^\d"),
+    "card": (r"[3-6]\d{3}(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>\d{1,7}(?!\d)", "^$"),
     "national_id": (r"\d{3}-\d{2}-\d{4}(?![\d-])", "^"),
     "access_key": (r"A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])", "^A[KS]IA"),
     "secret": (r"(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_/+.-]{8,}",
@@ -69,10 +69,11 @@ def _by_kind(kind: Column, values: dict[str, Column], other: Column) -> Column:
 
 
 def _kind(mention: Column) -> Column:
-    """The first kind whose pattern the whole mention fits."""
+    """The first kind whose pattern the whole mention fits; "number" is a card's without its check digit."""
     out = F.lit(None).cast("string")
     for name, (pattern, _) in reversed(KINDS.items()):
-        out = F.when(mention.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(out)
+        valid = F.when(F.call_function("luhn_check", _canonical(mention)), name).otherwise("number") if name == "card" else F.lit(name)
+        out = F.when(mention.rlike(f"^(?:{pattern})$"), valid).otherwise(out)
     return out
 
 
@@ -129,7 +130,11 @@ def _surrogate(kind: Column, value: Column, attempt: int, key: str) -> Column:
     names = {f"given {k}": F.concat_ws("-", *[pick(i, n) for i in parts]) for k, n in GIVEN.items()}
     for script, (heads, tails) in SURNAMES.items():
         names[f"surname {script}"] = F.concat_ws("-", *[F.concat(pick(2 * i, heads), pick(2 * i + 1, tails)) for i in parts])
-    return _by_kind(kind, names | {"ip": address}, swapped)
+    # A card keeps its first digit and ends with the check digit that makes it valid.
+    body = F.concat(F.substring(value, 1, 1), F.substring(swapped, F.lit(2), F.length(value) - 2))
+    card = F.concat(body, F.array_join(F.filter(
+        F.array(*[F.lit(str(digit)) for digit in range(10)]), lambda digit: F.call_function("luhn_check", F.concat(body, digit))), ""))
+    return _by_kind(kind, names | {"ip": address, "card": card}, swapped)
 
 
 def _written(kind: Column, value: Column, surrogate: Column) -> Column:
@@ -178,7 +183,7 @@ def replace_private(docs: DataFrame, key: str, id_column: str = "doc_id", text_c
         F.when(named, F.split("text", pattern, -1)).otherwise(F.split("text", PATTERN, -1)).alias("gaps")).drop("text"),
         "texts_with_private_data")
     mentions = found.select("row", "names", F.explode(F.array_distinct("mentions")).alias("mention")).withColumn(
-        "kind", _kind(F.col("mention")))
+        "kind", _kind(F.col("mention"))).filter("kind is null or kind <> 'number'")
     # A name on its own has the kind of the same word after a title.
     same = F.filter("names", lambda name: _canonical(name["value"]) == _canonical(F.col("mention")))
     alone = F.struct(F.lit("").alias("label"), F.array(F.struct(
@@ -197,10 +202,12 @@ def replace_private(docs: DataFrame, key: str, id_column: str = "doc_id", text_c
     swaps = per_mention.groupBy("row").agg(
         F.map_from_entries(F.collect_list(F.struct("mention", F.concat("label", "new")))).alias("swaps"),
         F.array_join(F.array_sort(F.collect_set("found")), ",").alias("kinds"))
-    new = F.concat(F.transform("mentions", lambda mention: F.element_at("swaps", mention)), F.array(F.lit("")))
-    treated = found.join(swaps, "row").select(
+    swap = lambda mention: F.element_at("swaps", mention)
+    new = F.concat(F.transform("mentions", lambda mention: F.coalesce(swap(mention), mention)), F.array(F.lit("")))
+    replaced = F.coalesce(F.size(F.filter("mentions", lambda mention: swap(mention).isNotNull())), F.lit(0))
+    treated = found.join(swaps, "row", "left").select(
         F.col("id").alias(id_column), F.array_join(F.zip_with("gaps", new, lambda gap, word: F.concat(gap, word)), "").alias("text"),
-        F.size("mentions").alias("n_mentions"), "kinds")
+        replaced.alias("n_mentions"), F.coalesce("kinds", F.lit("")).alias("kinds"))
     clean = docs.filter(~F.coalesce(text.rlike(PATTERN), F.lit(False))).select(
         F.col(id_column), text.alias("text"), F.lit(0).alias("n_mentions"), F.lit("").alias("kinds"))
     return treated.unionByName(clean)
