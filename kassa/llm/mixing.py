@@ -118,7 +118,7 @@ def mix(docs: DataFrame, cycle: tuple[int, ...] = CYCLE, most: int = MOST_COPIES
     kept = [F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc")] if keep else []
     sized = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                                F.col(source_column).alias("source"), size.alias("size"), *kept), "sizes")
-    targets = source_targets(sized)
+    targets = source_targets(sized, cycle, most)
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     small = sized.drop("doc").join(targets.withColumn("times", times), sized["source"].eqNullSafe(targets["source"])).drop(
         targets["source"]).withColumns({"whole": F.floor("times"), "part": F.col("times") - F.floor("times")})
