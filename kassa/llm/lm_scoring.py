@@ -6,6 +6,11 @@ go back to the documents that hold them.  Documents are dealt into blocks of bou
 for each of its words once, so what is shuffled follows the blocks' vocabularies rather
 than the running text, and no task or broadcast ever holds the whole vocabulary.
 
+A word's probability also depends on the one and the two words before it.  How often each pair and each
+run of three words occurs is counted over the running text of all training documents (:mod:`kassa.llm.word_runs`).
+The spelled probability counts as some occurrences after the last word, and what results as some after
+the last two.
+
 Some contexts are kept apart by ``style``, the document's language.  The language is paid for
 like a word: its own log probability is part of the score, which makes the score that of the
 language and the text together, never more than that of the text alone.
@@ -28,6 +33,7 @@ from pyspark.sql import functions as F
 
 from kassa.llm.mixing_model import CONTEXTS, GATES, LEVELS, SLOT_BITS, ContextMixer, in_batches
 from kassa.llm.storage import stored
+from kassa.llm.word_runs import LENGTHS, prior_weight, requests, run_keys, totals, totals_of
 
 BLOCK_BYTES = 24 << 20
 RANGES = 16  # into which each context's table is cut on its way through the shuffle
@@ -41,19 +47,29 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").translate(_LOWER).split(), END]
 
 
-def _count_words(table: pa.Table) -> pa.Table:
+def _count_words(table: pa.Table, ranges: int) -> pa.Table:
+    """A block's words by style, and its runs of words in packed rows."""
     block, out = table["block"][0].as_py(), []
+    texts = [words_of(text.as_py()) for text in table["text"]]
+    places = np.arange(len(texts))
+    held = table["held_out"].to_pylist()
     for style in table["style"].unique().to_pylist():
         seen, learned = Counter(), Counter()
-        mine = table.filter(pa.compute.equal(table["style"], style))
-        for text, held in zip(mine["text"], mine["held_out"]):
-            (seen if held.as_py() else learned).update(words_of(text.as_py()))
+        for i in places[table["style"].to_numpy() == style]:
+            (seen if held[i] else learned).update(texts[i])
         for word in seen.keys() - learned.keys():
             learned[word] = 0
         out.append(pa.table({
             "block": pa.array(np.full(len(learned), block)), "style": pa.array(np.full(len(learned), style)),
             "word": pa.array(list(learned), pa.binary()), "n": pa.array(list(learned.values()), pa.int64())}))
-    return pa.concat_tables(out)
+    nothing = lambda rows, kind: pa.nulls(len(rows), kind)
+    runs = requests(texts, held, ranges).append_column("block", pa.array(np.full(len(LENGTHS) * ranges, block)))
+    for name, kind in (("style", pa.int64()), ("word", pa.binary()), ("n", pa.int64())):
+        runs = runs.append_column(name, nothing(runs, kind))
+    words = pa.concat_tables(out)
+    for name in ("length", "range", "keys", "counts"):
+        words = words.append_column(name, nothing(words, runs.schema.field(name).type))
+    return pa.concat_tables([words, runs.select(words.column_names)])
 
 
 def _numbers(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -152,8 +168,12 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
                         F.xxhash64(F.coalesce(F.col(style_column).cast("string"), F.lit(""))).alias("style"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.pmod(F.xxhash64(id_column, text), F.lit(blocks)).cast("long").alias("block"))
-    asked = stored(dealt.groupBy("block").applyInArrow(_count_words, "block long, style long, word binary, n long"),
-                   "block_words")
+    ranges = 4 * blocks  # so that the keys of one range stay bounded
+    counted = stored(dealt.groupBy("block").applyInArrow(
+        lambda table: _count_words(table, ranges), "block long, style long, word binary, n long, length long, range long, "
+                                                   "keys binary, counts binary"), "block_words")
+    asked = counted.filter("length is null").select("block", "style", "word", "n")
+    runs = stored(totals(counted.filter("length is not null").select("block", "length", "range", "keys", "counts")), "runs")
     in_all = F.sum("n").over(Window.partitionBy("word")).alias("n_all")
     vocabulary = stored(asked.repartition("word").groupBy("style", "word").agg(F.sum("n").alias("n")).select("*", in_all), "vocabulary")
     ending = F.col("word") == F.lit(END)
@@ -161,6 +181,14 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
         F.coalesce(F.sum("n"), F.lit(0)), F.count_distinct(F.when(F.col("n") > 0, F.col("word"))),
         F.coalesce(F.sum(F.when(ending, F.col("n"))), F.lit(0)), F.count_if(ending & (F.col("n") > 0))).first()
 
+    once = {2: vocabulary.filter("n > 0").groupBy("word").agg(F.sum("n").alias("times")).groupBy("times").agg(
+        F.count(F.lit(1)).alias("n"))}
+    for length in LENGTHS:
+        once[length + 1] = runs.filter(F.col("length") == length).select(F.explode("histogram").alias("times", "n")).groupBy(
+            "times").agg(F.sum("n").alias("n"))
+    histograms = {length: {r["times"]: r["n"] for r in rows.collect()} for length, rows in once.items()}
+    prior = {length: prior_weight(histograms[length], histograms[length + 1].get(1, 0)) for length in LENGTHS}
+
     model = ContextMixer(_byte_counts(vocabulary))
     model.counts = _context_counts(vocabulary, model)
     _learn_weights(vocabulary, model)
@@ -173,33 +201,46 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
             if scores:
                 texts = batch["n"].to_numpy(zero_copy_only=False)  # of an end: as many as texts in its style
                 style = np.log10((texts + 0.5) / (texts_seen + 0.5 * (styles_seen + 1)))
-                spelled = np.concatenate(scores) + np.where([w == END for w in words], style, 0)
-                yield pa.RecordBatch.from_arrays([batch["style"], batch["word"], batch["n_all"], pa.array(spelled)],
-                                                 ["style", "word", "n", "score"])
+                style = np.where([w == END for w in words], style, 0)
+                yield pa.RecordBatch.from_arrays([batch["style"], batch["word"], batch["n_all"], pa.array(np.concatenate(scores)),
+                                                  pa.array(style)], ["style", "word", "n", "score", "style_score"])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        packed = answers.filter(pa.compute.is_valid(answers["length"]))
+        answers = answers.filter(pa.compute.is_null(answers["length"]))
         index: dict[int, dict[bytes, int]] = {}
         words = answers["word"].to_pylist()
         for i, (style, word) in enumerate(zip(answers["style"].to_pylist(), words)):
             index.setdefault(style, {})[word] = i
         n = answers["n"].to_numpy()
-        spelled = answers["score"].to_numpy()
         base = np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
         sizes = np.fromiter((len(w) + (w != END) for w in words), np.int64, len(words))
-        rows = []
-        for value, style in zip(texts["text"], texts["style"].to_pylist()):
-            words = words_of(value.as_py())
-            at = np.fromiter(map(index[style].__getitem__, words), np.int64, len(words))
-            rows.append((len(words), int((n[at] > 0).sum()), base[at].sum(), spelled[at].sum(), int(sizes[at].sum())))
-        n_tokens, n_known, base_score, scores, n_bytes = zip(*rows) if rows else ([],) * 5
-        bits = -np.array(scores) * np.log2(10) / np.array(n_bytes)
+        split = [words_of(value.as_py()) for value in texts["text"]]
+        n_tokens = np.array([len(words) for words in split])
+        first = np.cumsum(n_tokens) - n_tokens
+        at = np.fromiter((i for words, style in zip(split, texts["style"].to_pylist()) for i in map(index[style].__getitem__, words)),
+                         np.int64, n_tokens.sum())
+        spelled = answers["score"].to_numpy()[at] * np.log(10)
+        before = n[at]  # how often the words before a token occur, each time with some word after them
+        for length, keys in run_keys(split):
+            before = np.roll(before, 1)
+            before[first] = texts_seen
+            times = totals_of(packed, length, keys)
+            with np.errstate(divide="ignore"):
+                spelled = np.logaddexp(np.log(times), np.log(prior[length]) + spelled) - np.log(before + prior[length])
+            before = times
+        total = lambda values: np.add.reduceat(values, first)
+        n_known, base_score, n_bytes = total((n[at] > 0).astype(np.int64)), total(base[at]), total(sizes[at])
+        scores = total(spelled / np.log(10) + answers["style_score"].to_numpy()[at])
+        bits = -scores * np.log2(10) / n_bytes
         return pa.table({"id": texts["id"], "held_out": texts["held_out"], "n_tokens": pa.array(n_tokens, pa.int64()),
                          "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base_score, pa.float64()),
                          "score": pa.array(scores, pa.float64()), "n_bytes": pa.array(n_bytes, pa.int64()),
                          "bits_per_byte": pa.array(bits, pa.float64())})
 
     answered = asked.select("block", "style", "word").join(
-        vocabulary.mapInArrow(spell, "style long, word binary, n long, score double"), ["style", "word"])
+        vocabulary.mapInArrow(spell, "style long, word binary, n long, score double, style_score double"),
+        ["style", "word"]).unionByName(runs.select("block", "length", "range", "counts"), allowMissingColumns=True)
     id_type = docs.schema[id_column].dataType.simpleString()
     scored = dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
         score, f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
