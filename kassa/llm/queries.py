@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import (boilerplate, bpe, exact_dedup, lm_scoring, mixing, neighbours, ngram_join, sharding, surrogates,
-                       toxicity)
+from kassa.llm import (boilerplate, bpe, exact_dedup, lm_scoring, merkle, mixing, neighbours, ngram_join, resampling,
+                       secret_scan, sharding, surrogates, toxicity)
 from kassa.llm.storage import corpus_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -83,3 +83,36 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     shards = sharding.kd_shards(corpus_table(spark, root, "documents"))
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle manifest of the documents, and whether each still leads to its root.
+
+    For a third of the documents the text is checked as if somebody had lower-cased its letters A to Z.
+    """
+    docs = corpus_table(spark, root, "documents")
+    rest = ["doc_id", "source", "lang", "n_chars"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = merkle.leaf_digest(*rest, F.translate("text", capitals, capitals.lower()))
+    leaves = docs.select("doc_id", "lang", merkle.leaf_digest(*rest, "text").alias("leaf"),
+                         F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, altered).alias("altered"))
+    held = merkle.manifest(leaves, "lang", "doc_id")
+    siblings = F.array_join(F.transform("steps", lambda s: F.concat(s["left"], s["right"])), "")
+    checked = held.withColumn("folded_root", merkle.folded(F.coalesce("altered", "leaf"), F.col("steps")))
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the longer documents, drawn by how much they resemble the benchmark's texts."""
+    return resampling.resample(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens."""
+    found = secret_scan.find_secrets(corpus_table(spark, root, "documents"))
+    basic = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.written_spans(basic), 256).alias("base_sha256"),
+                        secret_scan.written_spans(F.col("spans")).alias("spans"))
