@@ -111,8 +111,11 @@ def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds passwords, keys and tokens."""
     found = secret_scan.find_secrets(corpus_table(spark, root, "documents"))
-    basic = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(secret_scan.written_spans(basic), 256).alias("base_sha256"),
+    basic = ("assign", "access", "hex")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic],
+                        F.sha2(secret_scan.written_spans(of(*basic)), 256).alias("base_sha256"),
                         secret_scan.written_spans(F.col("spans")).alias("spans"))

@@ -119,9 +119,10 @@ def trigram_index(docs: DataFrame, trigrams: list[str], id_column: str = "doc_id
 
 def candidates(index: DataFrame, rules: list[Rule]) -> DataFrame:
     """(doc, kinds): for each document the rules for which it is in the intersection of some alternative's lists."""
-    needed = [(r.kind, i, t, len(alternative)) for r in rules
-              for i, alternative in enumerate(required_trigrams(r.pattern)) for t in sorted(alternative)]
-    wanted = index.sparkSession.createDataFrame(needed, "kind string, alternative int, trigram string, n int")
+    needed = [F.struct(F.lit(r.kind).alias("kind"), F.lit(i).alias("alternative"), F.lit(t).alias("trigram"),
+                       F.lit(len(alternative)).alias("n"))
+              for r in rules for i, alternative in enumerate(required_trigrams(r.pattern)) for t in sorted(alternative)]
+    wanted = index.sparkSession.range(1).select(F.inline(F.array(*needed)))
     lists = index.join(F.broadcast(wanted), "trigram").groupBy("doc", "kind", "alternative")
     both = lists.agg((F.count(F.lit(1)) == F.max("n")).alias("all")).filter("all")
     return both.groupBy("doc").agg(F.collect_set("kind").alias("kinds"))
