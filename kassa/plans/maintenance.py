@@ -10,6 +10,7 @@ rather than a window so that a heavily edited record is combined map-side.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from kassa.functions.jsonx import contains_pairs, field, json_kind, parsed, string_field
 from kassa.operators import changes as ch
 from kassa.operators.audit import snapshot_diff
+from kassa.operators.references import Reference, delete_records
 from kassa.operators.relational import case_bands, latest_per_key, not_in
 from kassa.plans.common import STANDARD_DAILY_LIMIT, ts_lit
 from kassa.plans.monitoring import suspicious
 from kassa.session import run_dir
 from kassa.sources.schemas import ACCOUNTS, CUSTOMERS
 from kassa.sources.sinks import write_table
-from kassa.sources.tables import Bank
+from kassa.sources.tables import Bank, read_table
 
 
 def _out(spark: SparkSession, job: str) -> str:
@@ -104,33 +106,52 @@ def customer_delete_restrict(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-def cascade_delete(customers: DataFrame, accounts: DataFrame, ledger: DataFrame) -> dict[str, ch.Change]:
-    doomed_ids = customers.filter(F.col("status") == "closed").select("customer_id").distinct()
-    cust = ch.Change(customers.join(doomed_ids, "customer_id", "left_anti"),
-                     customers.join(doomed_ids, "customer_id", "left_semi"))
-    doomed_acc = accounts.join(doomed_ids, "customer_id", "left_semi")
-    acc = ch.Change(accounts.join(doomed_ids, "customer_id", "left_anti"), doomed_acc)
-    ids = doomed_acc.select(F.col("account_id").alias("_a")).distinct().withColumn("_d", F.lit(True))
-    flagged = ledger.join(ids.withColumnRenamed("_d", "_df"), ledger["from_account_id"] == F.col("_a"), "left") \
-        .drop("_a").join(ids.withColumnRenamed("_d", "_dt"), F.col("to_account_id") == F.col("_a"), "left").drop("_a")
-    gone = F.coalesce(F.col("_df"), F.lit(False)) | F.coalesce(F.col("_dt"), F.lit(False))
-    led = ch.Change(flagged.filter(~gone).drop("_df", "_dt"), flagged.filter(gone).drop("_df", "_dt"))
-    return {"customers": cust, "accounts": acc, "bank_transactions": led}
+BANK_KEYS = {"customers": ("customer_id",), "accounts": ("account_id",), "bank_transactions": ("transaction_id",)}
+BANK_REFERENCES = [
+    Reference("accounts", ("customer_id",), "customers", cascade=True),
+    Reference("bank_transactions", ("from_account_id",), "accounts", cascade=True),
+    Reference("bank_transactions", ("to_account_id",), "accounts", cascade=True),
+]
 
 
 def customer_delete_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Closed customers go with their accounts and those accounts' ledger rows; counts for every table."""
     bank = Bank(spark, root)
-    result = cascade_delete(bank.raw("customers"), bank.accounts, bank.raw("bank_transactions"))
+    tables = {name: bank.raw(name) for name in BANK_KEYS}
+    done = delete_records(tables, BANK_KEYS, BANK_REFERENCES, {"customers": F.col("status") == "closed"})
     out = _out(spark, "customer_delete_cascade")
-    parts = None
-    for name, change in result.items():
-        write_table(change.table, f"{out}/{name}")
-        remaining = spark.read.parquet(f"{out}/{name}")
-        row = change.affected.select(F.lit(name).alias("table_name"), F.lit("deleted").alias("_k")).unionByName(
-            remaining.select(F.lit(name).alias("table_name"), F.lit("remaining").alias("_k")))
-        parts = row if parts is None else parts.unionByName(row)
-    return parts.groupBy("table_name").agg(F.count(F.when(F.col("_k") == "deleted", 1)).alias("n_deleted"),
-                                           F.count(F.when(F.col("_k") == "remaining", 1)).alias("n_remaining"))
+    counts = []
+    for name, left in done.tables.items():
+        write_table(left, f"{out}/{name}")
+        n_left = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1))).scalar()
+        counts.append(tables[name].agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(name).alias("table_name"), (F.col("n") - n_left).alias("n_deleted"), n_left.alias("n_remaining")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+# --------------------------------------------------------- retention of staff
+
+STAFFING_KEYS = {"staff": ("emp_id",), "projects": ("project_id",), "assignments": ("assignment_id",)}
+STAFFING_REFERENCES = [
+    Reference("assignments", ("project_id",), "projects", cascade=True),
+    Reference("assignments", ("emp_id",), "staff"),
+    Reference("staff", ("manager_id",), "staff"),
+]
+
+
+def hr_retention_purge(spark: SparkSession, root: str) -> DataFrame:
+    """Completed projects go with their assignments, and inactive staff whom nothing that remains still names.
+
+    The three tables are stored without the deleted rows.  One row comes back for each project or
+    staff member that was to go and each assignment that went, with how many remaining rows keep it.
+    """
+    tables = {name: read_table(spark, root, name) for name in STAFFING_KEYS}
+    done = delete_records(tables, STAFFING_KEYS, STAFFING_REFERENCES,
+                          {"projects": F.col("status") == "completed", "staff": F.col("status") == "Inactive"})
+    out = _out(spark, "hr_retention_purge")
+    for name, left in done.tables.items():
+        write_table(left, f"{out}/{name}")
+    return done.records.select("table_name", F.col("key")[0].cast("bigint").alias("record_id"), "outcome", "n_blockers")
 
 
 # ------------------------------------------------------------- limit updates
