@@ -7,11 +7,8 @@ each rule is a column expression evaluated in one pass:
 * a *not-null* rule rejects nulls;
 * a *reference* rule rejects a non-null key missing from the accepted
   parent keys (a semi-join flag, not a per-row lookup);
-* *unique keys* are enforced in a given order, first row wins, and keys
-  holding a null never collide.  With several keys, a row rejected on one
-  key claims none of its other keys, so the keys are resolved in rounds:
-  rows that come first on every key are accepted, rows sharing a key with
-  them are rejected, and the rest go to the next round.
+* *unique keys* are enforced in a given order, first row wins
+  (:mod:`kassa.operators.uniqueness`).
 """
 
 from __future__ import annotations
@@ -21,7 +18,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kassa.operators.uniqueness import UniqueKey, key_conflicts
 from kassa.session import checkpointed
+from kassa.sources.sinks import write_table
 
 
 @dataclass
@@ -73,65 +72,6 @@ def reference_flag(df: DataFrame, col: str, parent_keys: DataFrame, flag: str) -
         f"_{flag}", f"_{flag}_hit")
 
 
-@dataclass
-class UniqueKey:
-    name: str
-    cols: list[str]
-
-
-def enforce_unique(df: DataFrame, keys: list[UniqueKey], order: str) -> DataFrame:
-    """Add ``unique_failed`` (name of the key a row lost on, or null).
-
-    ``df`` must hold one row per value of ``order`` (collapse exact copies
-    first).  Rows are judged as if inserted one at a time in ascending
-    ``order``.  Each round costs one aggregation and one join per key; the
-    number of rounds is the length of the longest chain of conflicts, and
-    each round's state is checkpointed.  Every round accepts at least the first
-    row still undecided, so the rounds end.
-    """
-    # one row per order value, so a key that is the order column itself cannot collide
-    keys = [k for k in keys if k.cols != [order]]
-    if not keys:
-        return df.withColumn("unique_failed", F.lit(None).cast("string"))
-    if len(keys) == 1:
-        return _first_on_key(df, keys[0], order)
-    state = df.withColumn("unique_failed", F.lit(None).cast("string")).withColumn("_state", F.lit("pending"))
-    while True:
-        pending = F.col("_state") == "pending"
-        first_everywhere = F.lit(True)
-        scored = state
-        for i, key in enumerate(keys):
-            has_null = F.lit(False)
-            for c in key.cols:
-                has_null = has_null | F.col(c).isNull()
-            mins = state.filter(pending & ~has_null).groupBy(*key.cols).agg(F.min(order).alias(f"_min{i}"))
-            scored = scored.join(mins, key.cols, "left")
-            first_everywhere = first_everywhere & (has_null | (F.col(f"_min{i}") == F.col(order)))
-        scored = scored.withColumn("_state", F.when(pending & first_everywhere, F.lit("accepted")).otherwise(
-            F.col("_state"))).drop(*[f"_min{i}" for i in range(len(keys))])
-        for key in keys:
-            taken = scored.filter(F.col("_state") == "accepted").select(*key.cols).withColumn("_hit", F.lit(True))
-            hit = pending & F.coalesce(F.col("_hit"), F.lit(False))
-            scored = scored.join(taken, key.cols, "left").withColumn(
-                "unique_failed", F.when(hit, F.lit(key.name)).otherwise(F.col("unique_failed"))).withColumn(
-                "_state", F.when(hit, F.lit("rejected")).otherwise(F.col("_state"))).drop("_hit")
-        state = checkpointed(scored)
-        if state.filter(F.col("_state") == "pending").limit(1).count() == 0:
-            return state.drop("_state")
-
-
-def _first_on_key(df: DataFrame, key: UniqueKey, order: str) -> DataFrame:
-    """Single key: the first row of each key value wins; one aggregation and one join."""
-    has_null = F.lit(False)
-    for c in key.cols:
-        has_null = has_null | F.col(c).isNull()
-    mins = df.filter(~has_null).groupBy(*key.cols).agg(F.min(order).alias("_min"))
-    judged = df.join(mins, key.cols, "left")
-    lost = ~has_null & (F.col("_min") != F.col(order))
-    return judged.withColumn("unique_failed", F.when(lost, F.lit(key.name))).drop("_min").select(
-        *df.columns, "unique_failed")
-
-
 @dataclass
 class TableRules:
     """Everything needed to load one table under its declared rules."""
@@ -143,51 +83,24 @@ class TableRules:
     references: list[tuple[str, str, str, str]] = field(default_factory=list)
 
 
-def load_under_rules(tables: dict[str, DataFrame], specs: list[TableRules],
-                     parents: dict[str, DataFrame] | None = None) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Validate tables parents first; return name -> (accepted rows, rejected rows).
+def load_under_rules(df: DataFrame, spec: TableRules, parents: dict[str, DataFrame], folder: str) -> None:
+    """Store the rows of one table that keep all of its rules, and quarantine the others with ``failed_rules``.
 
-    Rejected rows carry ``failed_rules``.  Exact copies are collapsed with a
-    count before the unique keys are enforced: the first copy competes for
-    the keys, the others are rejected as duplicates of the first key.
-    A rejected parent row orphans its children, which then fail their
-    reference rule.
+    ``parents`` are the accepted rows of the tables it refers to, so rows whose parent was rejected fail
+    too.  The rows are stored once with a number.  All rules are then judged on the columns they need, and only
+    the numbers of rejected rows meet the whole rows again.
     """
-    accepted: dict[str, DataFrame] = dict(parents or {})
-    out = {}
-    for spec in specs:
-        df = tables[spec.name]
-        cols = df.columns
-        rule_cols = []
-        for col, parent, parent_key, rule_name in spec.references:
-            df = reference_flag(df, col, accepted[parent].select(parent_key), f"_ref_{rule_name}")
-            rule_cols.append(Rule(rule_name, F.col(f"_ref_{rule_name}")))
-        df = df.withColumn("failed_rules", failed_rules(spec.rules + rule_cols))
-        copies = df.groupBy(*cols, "failed_rules").agg(F.count(F.lit(1)).alias("_copies"))
-        passing = copies.filter(F.size("failed_rules") == 0)
-        judged = enforce_unique(passing, spec.keys, spec.order)
-        first_key = spec.keys[0].name if spec.keys else "duplicate"
-        ok = judged.filter(F.col("unique_failed").isNull())
-        lost = judged.filter(F.col("unique_failed").isNotNull())
-        acc_rows = ok.select(*cols)
-        rej = copies.filter(F.size("failed_rules") > 0).select(*cols, "failed_rules", "_copies").unionByName(
-            lost.select(*cols, F.array("unique_failed").alias("failed_rules"), "_copies")).unionByName(
-            ok.filter(F.col("_copies") > 1).select(*cols, F.array(F.lit(first_key)).alias("failed_rules"),
-                                                   (F.col("_copies") - 1).alias("_copies")))
-        rej = rej.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_n", "_copies")
-        accepted[spec.name] = acc_rows
-        out[spec.name] = (acc_rows, rej)
-    return out
-
-
-def load_counts(tables: dict[str, DataFrame], results: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """One row per table: rows in, accepted and rejected (one pass over a tagged union)."""
-    tagged = None
-    for name, (acc, rej) in results.items():
-        for kind, df in (("in", tables[name]), ("ok", acc), ("no", rej)):
-            part = df.select(F.lit(name).alias("table_name"), F.lit(kind).alias("_kind"))
-            tagged = part if tagged is None else tagged.unionByName(part)
-    return tagged.groupBy("table_name").agg(
-        F.count(F.when(F.col("_kind") == "in", 1)).alias("n_input"),
-        F.count(F.when(F.col("_kind") == "ok", 1)).alias("n_accepted"),
-        F.count(F.when(F.col("_kind") == "no", 1)).alias("n_rejected"))
+    spark = df.sparkSession
+    write_table(df.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/received/{spec.name}")
+    received = spark.read.parquet(f"{folder}/received/{spec.name}")
+    judged, rules = received, list(spec.rules)
+    for column, parent, parent_key, name in spec.references:
+        judged = reference_flag(judged, column, parents[parent].select(parent_key), f"_ref_{name}")
+        rules.append(Rule(name, F.col(f"_ref_{name}")))
+    needed = {spec.order, *(c for key in spec.keys for c in key.cols)}
+    judged = checkpointed(judged.select("_row", *sorted(needed), failed_rules(rules).alias("failed_rules")))
+    conflicts = key_conflicts(judged.filter(F.size("failed_rules") == 0), spec.keys, spec.order, "_row")
+    rejected = checkpointed(judged.filter(F.size("failed_rules") > 0).select("_row", "failed_rules").unionByName(
+        conflicts.withColumnRenamed("failed_keys", "failed_rules")))
+    write_table(received.join(rejected, "_row", "left_anti").drop("_row"), f"{folder}/accepted/{spec.name}")
+    write_table(received.join(rejected, "_row").drop("_row"), f"{folder}/quarantine/{spec.name}")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.operators import quality as q
+from kassa.operators.components import linked_groups
 from kassa.operators.relational import not_in, orphans
+from kassa.operators.uniqueness import key_conflicts
 from kassa.plans.common import BANK_CURRENCIES
-from kassa.session import run_dir
+from kassa.session import checkpointed, run_dir
 from kassa.sources.sinks import write_table
 from kassa.sources.tables import Bank, read_table
 
@@ -95,19 +99,44 @@ FROM customers GROUP BY tin HAVING COUNT(DISTINCT customer_id) >= 2
 
 
 def unique_customer_keys(customers: DataFrame) -> DataFrame:
-    """Both unique keys of customers enforced in customer-id order; exact copies collapse first."""
-    copies = customers.groupBy(*customers.columns).agg(F.count(F.lit(1)).alias("copies"))
-    judged = q.enforce_unique(copies, [q.UniqueKey("customer_id", ["customer_id"]), q.UniqueKey("tin", ["tin"])],
-                              "customer_id")
-    kept = F.col("unique_failed").isNull()
-    return judged.select("customer_id", kept.alias("kept"), (F.col("copies") - 1).alias("extra_copies"),
-                         F.when(F.col("unique_failed") == "tin", F.lit("tin")).alias("rejected_on"))
+    """Both unique keys of customers enforced in customer-id order, as one row per customer id."""
+    rows = checkpointed(customers.select("customer_id", "tin", F.monotonically_increasing_id().alias("row")))
+    keys = [q.UniqueKey("customer_id", ["customer_id"]), q.UniqueKey("tin", ["tin"])]
+    judged = rows.join(key_conflicts(rows, keys, "customer_id", "row"), "row", "left")
+    per_id = judged.groupBy("customer_id").agg(F.bool_or(F.col("failed_keys").isNull()).alias("kept"),
+                                               (F.count(F.lit(1)) - 1).alias("extra_copies"))
+    return per_id.withColumn("rejected_on", F.when(~F.col("kept"), F.lit("tin")))
 
 
 def customer_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     return unique_customer_keys(Bank(spark, root).raw("customers"))
 
 
+def master_ids(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One id for all customer records of a person: those linked by equal tax numbers or e-mail addresses.
+
+    Spaces in tax numbers, spaces around addresses and the case of addresses don't count; nulls and
+    empty values link nobody.
+    """
+    tin, email = F.replace("tin", F.lit(" "), F.lit("")), F.lower(F.trim("email"))
+    values = F.array(*[F.when(v != "", F.concat(F.lit(kind), v)) for kind, v in (("tin ", tin), ("email ", email))])
+    groups = linked_groups(customers.select(F.col("customer_id").alias("record"), F.explode(values).alias("value")))
+    named = customers.select("customer_id").distinct().join(
+        groups.withColumnRenamed("record", "customer_id"), "customer_id", "left").select(
+        "customer_id", F.coalesce("group", "customer_id").alias("master_id"))
+    owned = accounts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = named.join(owned, "customer_id", "left").groupBy("master_id").agg(
+        F.count(F.lit(1)).alias("n_records"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_accounts"))
+    return named.join(totals, "master_id").select("customer_id", "master_id", "n_records", "n_accounts")
+
+
+def customer_master_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The mapping from customer ids to master ids, stored as a table."""
+    bank, path = Bank(spark, root), run_dir(spark, "customer_master_ids")
+    write_table(master_ids(bank.raw("customers"), bank.accounts), path)
+    return spark.read.parquet(path)
+
+
 def rate_key_conflicts(rates: DataFrame) -> DataFrame:
     key = ["from_currency", "to_currency", "valid_from"]
     kept = rates.groupBy(*key).agg(F.min("rate_id").alias("kept_rate_id"),
@@ -316,21 +345,17 @@ def hr_load() -> list[q.TableRules]:
 
 def validated_load(spark: SparkSession, tables: dict[str, DataFrame], specs: list[q.TableRules],
                    out: str) -> DataFrame:
-    """Load tables parents first; write accepted tables and a quarantine; return counts.
-
-    Each accepted table is written before its children are judged, and the
-    children reference the stored copy, so no parent is computed twice.
-    """
-    stored: dict[str, DataFrame] = {}
-    results = {}
+    """Load tables parents first; store accepted rows and a quarantine under ``out``; return one row of counts per table."""
+    accepted: dict[str, DataFrame] = {}
+    counts = []
     for spec in specs:
-        res = q.load_under_rules({**stored, spec.name: tables[spec.name]}, [spec], parents=stored)
-        acc, rej = res[spec.name]
-        write_table(acc, f"{out}/accepted/{spec.name}")
-        write_table(rej, f"{out}/quarantine/{spec.name}")
-        stored[spec.name] = spark.read.parquet(f"{out}/accepted/{spec.name}")
-        results[spec.name] = (stored[spec.name], spark.read.parquet(f"{out}/quarantine/{spec.name}"))
-    return q.load_counts(tables, results)
+        q.load_under_rules(tables[spec.name], spec, accepted, out)
+        accepted[spec.name] = spark.read.parquet(f"{out}/accepted/{spec.name}")
+        n = {kind: spark.read.parquet(f"{out}/{kind}/{spec.name}").agg(F.count(F.lit(1))).scalar()
+             for kind in ("received", "accepted", "quarantine")}
+        counts.append(spark.range(1).select(F.lit(spec.name).alias("table_name"), n["received"].alias("n_input"),
+                                            n["accepted"].alias("n_accepted"), n["quarantine"].alias("n_rejected")))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def bank_snapshot_validation(spark: SparkSession, root: str) -> DataFrame:

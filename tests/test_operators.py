@@ -66,24 +66,6 @@ def test_check_rules_unknown_passes(spark):
     assert {r["id"]: r["accepted"] for r in out.collect()} == {1: True, 2: False, 3: True}
 
 
-def test_two_unique_keys_match_serial_insertion(spark):
-    rng = random.Random(7)
-    rows = [(i, rng.choice(["a", "b", "c", None]), rng.choice(["x", "y", None])) for i in range(60)]
-    df = spark.createDataFrame(rows, "id long, k1 string, k2 string")
-    got = {r["id"]: r["unique_failed"] is None for r in quality.enforce_unique(
-        df, [quality.UniqueKey("k1", ["k1"]), quality.UniqueKey("k2", ["k2"])], "id").collect()}
-    seen1, seen2, want = set(), set(), {}
-    for i, a, b in rows:
-        ok = not ((a is not None and a in seen1) or (b is not None and b in seen2))
-        want[i] = ok
-        if ok:
-            if a is not None:
-                seen1.add(a)
-            if b is not None:
-                seen2.add(b)
-    assert got == want
-
-
 def test_rate_in_force_with_expired_newer_version(spark):
     t = dt.datetime
     # made-up rate history: a newer correction that expires, and a gap
