@@ -8,10 +8,12 @@ test run) does :func:`shared_dir` pick a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,6 +64,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/kassa-runs/{job}/{uuid.uuid4().hex}"
 
 
+def resumable_dir(spark: SparkSession, job: str, inputs: list[DataFrame]) -> str:
+    """The folder of the run of ``job`` on exactly these stored tables, the same whenever it is started again.
+
+    It is named by the paths, sizes and times of the tables' files.  A stopped run so finds its finished
+    stages, a finished one its results, and new input starts a new run.
+    """
+    files = [df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+             for df in inputs]
+    marks = [str(f.agg(F.sum(F.xxhash64(*f.columns).cast("decimal(38,0)"))).first()[0]) for f in files]
+    return f"{shared_dir(spark)}/kassa-runs/{job}/{hashlib.sha256(' '.join(marks).encode()).hexdigest()[:32]}"
+
+
 def checkpointed(df):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)

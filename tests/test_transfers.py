@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import random
+
 import pytest
 
+from kassa.operators import settlement
 from kassa.plans import transfers as tr
+from kassa.sources import sinks
 from tests import serial_bank
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -51,3 +57,64 @@ def test_run_is_restartable_and_consistent(spark, sf0001, tmp_path):
     assert ids == list(range(ids[0], ids[0] + len(ids)))
     audit = spark.read.parquet(out + "/audit_rows").collect()
     assert sum(1 for a in audit if a["record_id"] != 0) == len(ok)
+
+
+class Stopped(Exception):
+    """The process ends here, as if its machine was lost."""
+
+
+@pytest.mark.parametrize("job", ["transfer_posting", "transfer_run"])
+def test_stopped_jobs_resume_where_they_were(spark, sf0001, monkeypatch, job):
+    """The job is stopped after every stage it writes, before the stage is marked as finished, and started again."""
+    monkeypatch.setattr(tr, "_job_dir", lambda spark, root, out=tr._job_dir(spark, sf0001) + f"-{job}-{os.getpid()}": out)
+    real, stops = sinks.mark_done, []
+
+    def stop_once(spark, marker, stage, rows):
+        if stage not in stops:
+            stops.append(stage)
+            raise Stopped(stage)
+        real(spark, marker, stage, rows)
+
+    for module in (sinks, tr):
+        monkeypatch.setattr(module, "mark_done", stop_once)
+    out, run = tr._job_dir(spark, sf0001), getattr(tr, job)
+    while True:
+        try:
+            rows = run(spark, sf0001).collect()
+            break
+        except Stopped:
+            if "posted" not in stops or stops[-1] == "posted":
+                assert tr.posted(spark, out) == {}
+    assert len(stops) == {"transfer_posting": 4, "transfer_run": 6}[job]
+    want, balances = serial_bank.run(sf0001)
+    ok = [i for i, (code, *_) in want.items() if code == "00000"]
+    assert sorted(r["request_id"] for r in spark.read.parquet(f"{out}/ledger_rows").collect()) == sorted(ok)
+    assert {r["account_id"]: r["balance"] for r in tr.posted(spark, out)["balances"].collect()} == balances
+    assert sorted(run(spark, sf0001).collect()) == sorted(rows)
+
+
+def test_tight_accounts_and_covered_ones(spark):
+    """Random requests among few accounts, where credits decide what can be spent."""
+    for seed in range(3):
+        rng = random.Random(seed)
+        money = {a: rng.choice([0, 500, 10 ** 6]) for a in range(6)}
+        limit = {a: rng.choice([900, 10 ** 9]) for a in range(6)}
+        rows = []
+        for i in range(150):
+            a, b, cents = rng.randrange(6), rng.randrange(6), rng.choice([-50, 0, 100, 300, 700])
+            day = dt.date(2024, 1, 1 + i // 50)
+            rows.append((i, dt.datetime(2024, 1, day.day, 9, i % 50), day, a, b, cents, False, cents, False, cents, False, money[a],
+                         False, money[b], False, 100, limit[a], False, None, False, rng.random() < 0.05))
+        schema = ", ".join(f"{c} {t}" for c, t in zip(settlement.REQUEST_COLUMNS, (
+            "long timestamp_ntz date long long long boolean long boolean long boolean long boolean long boolean long long "
+            "boolean string boolean boolean").split()))
+        got = {r["request_id"]: r["code"] for r in settlement.settle(spark.createDataFrame(rows, schema)).collect()}
+        balance, used, want = dict(money), {}, {}
+        for r in rows:
+            i, day, a, b, cents = r[0], r[2], r[3], r[4], r[5]
+            spent = used.get((a, day), 100)
+            want[i] = "INSUB" if balance[a] < cents else "LIMEX" if spent + cents > limit[a] else "EXCNF" if r[-1] else "00000"
+            if want[i] == "00000":
+                balance[a], used[a, day] = balance[a] - cents, spent + cents
+                balance[b] += cents
+        assert got == want
