@@ -22,9 +22,9 @@ from kassa.operators.references import Reference, delete_records
 from kassa.operators.relational import case_bands, latest_per_key, not_in
 from kassa.plans.common import STANDARD_DAILY_LIMIT, ts_lit
 from kassa.plans.monitoring import suspicious
-from kassa.session import run_dir
+from kassa.session import checkpointed, resumable_dir, run_dir
 from kassa.sources.schemas import ACCOUNTS, CUSTOMERS
-from kassa.sources.sinks import write_table
+from kassa.sources.sinks import replace_partitions, run_stage, write_table
 from kassa.sources.tables import Bank, read_table
 
 
@@ -33,7 +33,11 @@ def _out(spark: SparkSession, job: str) -> str:
 
 
 def audit_images(audit: DataFrame, table: str, action: str | None = None) -> DataFrame:
-    """Latest readable ``new_values`` object per record of one audited table, as Variant ``_v``."""
+    """Latest readable ``new_values`` object per record of one audited table, as Variant ``_v``.
+
+    Pass the log with its repeats: they don't change which image is the latest, and the filter on the table
+    then reaches the scan.
+    """
     rows = audit.filter(F.col("table_name") == table)
     if action:
         rows = rows.filter(F.col("action") == action)
@@ -47,8 +51,14 @@ def audit_images(audit: DataFrame, table: str, action: str | None = None) -> Dat
 
 def search_audit(audit: DataFrame, pairs: dict, k: int = 10) -> DataFrame:
     """Any ``k`` audit rows whose new values contain all ``pairs`` (JSON containment)."""
-    return audit.filter(contains_pairs("new_values", pairs)).select(
-        "log_id", "table_name", "record_id", "new_values").distinct().limit(k)
+    matches = audit.filter(contains_pairs("new_values", pairs)).select("log_id", "table_name", "record_id", "new_values")
+    n = 2 * k
+    while True:  # a limit stops the scan early; repeats among the rows it gives may call for more
+        some = checkpointed(matches.limit(n))
+        found = some.distinct().limit(k)
+        if found.count() == k or some.count() < n:
+            return found
+        n *= 8
 
 
 def audit_json_search(spark: SparkSession, root: str) -> DataFrame:
@@ -73,15 +83,15 @@ def ingest_audit(audit: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def store_audit(accepted: DataFrame, quarantine: DataFrame, out: str) -> DataFrame:
-    write_table(accepted.withColumn("day", F.to_date("changed_at")), f"{out}/accepted", partition_by=["day"],
-                sort_within=["log_id"])
-    write_table(quarantine, f"{out}/quarantine")
-    return accepted.sparkSession.read.parquet(f"{out}/accepted").drop("day")
+    """Store both parts under ``out``; a stopped run continues with the part that isn't finished."""
+    spark = accepted.sparkSession
+    run_stage(spark, out, "quarantine", lambda: quarantine)
+    return run_stage(spark, out, "accepted", lambda: accepted.withColumn("day", F.to_date("changed_at")), ["day"], ["log_id"]).drop("day")
 
 
 def audit_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     accepted, quarantine = ingest_audit(Bank(spark, root).audit)
-    return store_audit(accepted, quarantine, _out(spark, "audit_log_ingest"))
+    return store_audit(accepted, quarantine, resumable_dir(spark, "audit_log_ingest", [read_table(spark, root, "audit_log")]))
 
 
 # ------------------------------------------------------------ customer deletes
@@ -218,7 +228,7 @@ def backfill_status(customers: DataFrame, audit: DataFrame) -> DataFrame:
 
 def backfill_customer_status(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
-    filled = backfill_status(bank.customers, bank.audit)
+    filled = backfill_status(bank.customers, bank.raw("audit_log"))
     new = ch.upsert(bank.customers, bank.customers.drop("status").join(
         filled.filter("filled").select("customer_id", "status"), "customer_id"), "customer_id").table
     write_table(new, f"{_out(spark, 'backfill_customer_status')}/customers")
@@ -248,7 +258,7 @@ def missing_customers(customers: DataFrame, audit: DataFrame) -> DataFrame:
 
 def register_missing_customers(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
-    rows = missing_customers(bank.customers, bank.audit)
+    rows = missing_customers(bank.customers, bank.raw("audit_log"))
     write_table(ch.insert_rows(bank.raw("customers"), rows).table, f"{_out(spark, 'register_missing_customers')}/customers")
     return rows
 
@@ -268,7 +278,7 @@ def merge_accounts(accounts: DataFrame, audit: DataFrame) -> ch.Change:
 def account_changes_merge(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
     out = f"{_out(spark, 'account_changes_merge')}/accounts"
-    write_table(merge_accounts(bank.accounts, bank.audit).table, out)
+    write_table(merge_accounts(bank.accounts, bank.raw("audit_log")).table, out)
     return spark.read.parquet(out)
 
 
@@ -359,18 +369,18 @@ WHERE to_account_id NOT IN (SELECT account_id FROM accounts) GROUP BY 1, 2
 REPLACE_DAY = dt.date(2024, 6, 30)
 
 
-def replace_day(ledger: DataFrame, day: dt.date = REPLACE_DAY) -> ch.Change:
-    """Swap one day's rows for the same rows without exact repeats."""
-    start = dt.datetime.combine(day, dt.time())
-    in_day = (F.col("created_at") >= ts_lit(start)) & (F.col("created_at") < ts_lit(start + dt.timedelta(days=1)))
-    return ch.replace_slice(ledger, in_day, ledger.filter(in_day).dropDuplicates())
+def replace_day(path: str, day: dt.date, rows: DataFrame) -> None:
+    """Swap one day of the ledger stored by ``day`` at ``path`` for ``rows``; the files of other days stay as they are."""
+    replace_partitions(checkpointed(rows).withColumn("day", F.lit(day)), path, ["day"])
 
 
 def replace_transaction_day(spark: SparkSession, root: str) -> DataFrame:
-    change = replace_day(Bank(spark, root).raw("bank_transactions"))
-    out = f"{_out(spark, 'replace_transaction_day')}/bank_transactions"
-    write_table(change.table, out)
-    return spark.read.parquet(out).select("transaction_id", "created_at", "amount_kzt")
+    """The ledger stored by day, after one day was swapped for the same rows without exact repeats."""
+    path = f"{_out(spark, 'replace_transaction_day')}/bank_transactions"
+    clustered_copy(Bank(spark, root).raw("bank_transactions"), path)
+    in_day = spark.read.parquet(path).filter(F.col("day") == F.lit(REPLACE_DAY)).drop("day")
+    replace_day(path, REPLACE_DAY, in_day.distinct())
+    return spark.read.parquet(path).select("transaction_id", "created_at", "amount_kzt")
 
 
 REPLACE_TRANSACTION_DAY_SQL = """
@@ -419,7 +429,7 @@ def status_changes_through_view(customers: DataFrame, audit: DataFrame, view_sta
 
 def view_checked_status_changes(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
-    result = status_changes_through_view(bank.customers, bank.audit)
+    result = status_changes_through_view(bank.customers, bank.raw("audit_log"))
     applied = result.filter(F.col("outcome") == "applied").select("customer_id", F.col("requested_status").alias("status"))
     new = ch.upsert(bank.customers, bank.customers.drop("status").join(applied, "customer_id"), "customer_id").table
     write_table(new, f"{_out(spark, 'view_checked_status_changes')}/customers")

@@ -34,6 +34,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Swap exactly those partitions of the table at ``path`` that ``rows`` has rows for.
+
+    The new files are written aside and moved into place when all are complete; other partitions keep theirs.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
@@ -69,7 +77,7 @@ def mark_done(spark: SparkSession, marker: str, stage: str, rows: int) -> None:
 
 
 def run_stage(spark: SparkSession, folder: str, stage: str, build: Callable[[], DataFrame],
-              partition_by: list[str] | None = None) -> DataFrame:
+              partition_by: list[str] | None = None, sort_within: list[str] | None = None) -> DataFrame:
     """Write ``build()`` to ``folder/stage`` once; later calls read the stored copy.
 
     If a previous attempt stopped part-way, the stage has no marker and is
@@ -78,7 +86,7 @@ def run_stage(spark: SparkSession, folder: str, stage: str, build: Callable[[],
     path, marker = f"{folder}/{stage}", f"{folder}/_done/{stage}"
     if not is_done(spark, marker):
         df = build()
-        write_table(df, path, partition_by=partition_by)
+        write_table(df, path, partition_by, sort_within)
         rows = spark.read.parquet(path).count()
         mark_done(spark, marker, stage, rows)
     return spark.read.parquet(path)
