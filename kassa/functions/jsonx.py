@@ -31,11 +31,6 @@ def is_object(variant: Column) -> Column:
     return F.coalesce(json_kind(variant) == F.lit("OBJECT"), F.lit(False))
 
 
-def readable_object(col) -> Column:
-    """True when a JSON text parses and its top level is an object."""
-    return is_object(parsed(col))
-
-
 def field(variant: Column, key: str) -> Column:
     """Field ``key`` of an object as a Variant (null when absent)."""
     return F.try_variant_get(variant, f"$.{key}", "variant")
@@ -45,11 +40,6 @@ def field_kind(variant: Column, key: str) -> Column:
     return json_kind(field(variant, key))
 
 
-def has_key(variant: Column, key: str) -> Column:
-    """True when the object has ``key``, even with a JSON null value."""
-    return field(variant, key).isNotNull()
-
-
 def string_field(variant: Column, key: str) -> Column:
     """Field as text only when it is a JSON string, else null."""
     value = F.try_variant_get(variant, f"$.{key}", "string")

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 
-def dec(col, precision: int, scale: int) -> Column:
-    return F.col(col).cast(DecimalType(precision, scale)) if isinstance(col, str) else col.cast(DecimalType(precision, scale))
-
-
 def round_to(col: Column, scale: int, precision: int = 38) -> Column:
     """Round half away from zero to ``scale`` places and fix the type."""
     return F.round(col, scale).cast(DecimalType(precision, scale))

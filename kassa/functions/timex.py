@@ -15,10 +15,6 @@ def clock_hour(ts) -> Column:
     return F.date_trunc("hour", _c(ts)).cast("timestamp_ntz")
 
 
-def day_of(ts) -> Column:
-    return F.to_date(_c(ts))
-
-
 def _completed(a: Column, b: Column) -> Column:
     """Whole years from a to b for a <= b; a 29 February start completes on 1 March."""
     before_anniversary = (F.month(b) < F.month(a)) | ((F.month(b) == F.month(a)) & (F.dayofmonth(b) < F.dayofmonth(a)))

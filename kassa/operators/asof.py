@@ -7,24 +7,22 @@ Validity is tested *before* the latest version is chosen: when a newer
 version has expired, an older open one applies again, so carrying the last
 value forward would be wrong.
 
-Two physical strategies give the same answer:
-
-* **broadcast** - when the history is small (it is bounded by currency
-  pairs times versions, checked with a bounded count), each pair's versions
-  become one newest-first array, broadcast to every task; a fact row picks
-  the first valid element.  The fact side is never shuffled.
-* **day buckets** - for a large history, every version is listed under each
-  day it overlaps; facts equi-join on (pair, day) and pick the first valid
-  element of that day's newest-first list.  The join is an ordinary
-  shuffle join whose hot keys adaptive execution can split.
+Every version is listed under each day that it covers, so that a fact row only
+looks at the few versions of its own day, however long the history is.  All days from
+the start of the newest version on share one list.  Facts meet these lists in an equi-join on
+(pair, day).  The lists are counted beforehand: up to ``BROADCAST_ENTRIES`` they are
+sent to every task and the facts stay where they are; a longer history
+is shuffled by the same keys, and adaptive execution splits crowded days.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT = 100_000
+BROADCAST_ENTRIES = 500_000
 
 
 def _versions() -> Column:
@@ -45,22 +43,16 @@ def in_force(versions: Column, ts: Column) -> Column:
 class RateBook:
     """Exchange-rate history prepared once for many as-of lookups."""
 
-    def __init__(self, rates: DataFrame, broadcast_limit: int = BROADCAST_LIMIT):
-        self.rates = rates.select("rate_id", "from_currency", "to_currency", "rate", "valid_from", "valid_to")
-        n = self.rates.limit(broadcast_limit + 1).count()
-        self.broadcast = n <= broadcast_limit
-        if self.broadcast:
-            self.pairs = F.broadcast(
-                self.rates.groupBy("from_currency", "to_currency").agg(_versions().alias("versions")))
-        else:
-            self.pairs = None
-
-    def _day_buckets(self, horizon_lo, horizon_hi) -> DataFrame:
-        lo, hi = F.lit(horizon_lo), F.lit(horizon_hi)
-        start = F.greatest(F.to_date("valid_from"), lo)
-        end = F.least(F.coalesce(F.to_date("valid_to"), hi), hi)
-        exploded = self.rates.filter(start <= end).withColumn("day", F.explode(F.sequence(start, end)))
-        return exploded.groupBy("from_currency", "to_currency", "day").agg(_versions().alias("versions"))
+    def __init__(self, rates: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES):
+        rates = rates.select("rate_id", "from_currency", "to_currency", "rate", "valid_from", "valid_to")
+        first = F.to_date("valid_from")
+        self.last_day = rates.agg(F.max(first)).first()[0] or dt.date(1970, 1, 1)
+        end = F.least(F.to_date("valid_to"), F.lit(self.last_day))
+        valid = rates.filter(first <= end)
+        self.entries = valid.agg(F.coalesce(F.sum(F.date_diff(end, first) + 1), F.lit(0))).first()[0]
+        days = valid.withColumn("day", F.explode(F.sequence(first, end)))
+        lists = days.groupBy("from_currency", "to_currency", "day").agg(_versions().alias("versions"))
+        self.lists = F.broadcast(lists) if self.entries <= broadcast_entries else lists
 
     def attach(self, df: DataFrame, from_cur, to_cur, ts, name: str) -> DataFrame:
         """Add column ``name`` with the rate from ``from_cur`` to ``to_cur`` in force at ``ts``.
@@ -68,24 +60,11 @@ class RateBook:
         ``from_cur``/``to_cur``/``ts`` are column names or Columns of ``df``.
         The result is null when no version is valid.
         """
-        fc = F.col(from_cur) if isinstance(from_cur, str) else from_cur
-        tc = F.col(to_cur) if isinstance(to_cur, str) else to_cur
-        tt = F.col(ts) if isinstance(ts, str) else ts
+        fc, tc, tt = (F.col(c) if isinstance(c, str) else c for c in (from_cur, to_cur, ts))
         tag = f"__{name}"
-        base = df.withColumn(f"{tag}_f", fc).withColumn(f"{tag}_t", tc).withColumn(f"{tag}_ts", tt)
-        if self.broadcast:
-            right = self.pairs.select(
-                F.col("from_currency").alias(f"{tag}_f"), F.col("to_currency").alias(f"{tag}_t"),
-                F.col("versions").alias(f"{tag}_v"))
-            joined = base.join(right, [f"{tag}_f", f"{tag}_t"], "left")
-        else:
-            bounds = base.agg(F.min(F.to_date(f"{tag}_ts")).alias("lo"), F.max(F.to_date(f"{tag}_ts")).alias("hi")).first()
-            if bounds["lo"] is None:
-                return df.withColumn(name, F.lit(None).cast("decimal(10,6)"))
-            right = self._day_buckets(bounds["lo"], bounds["hi"]).select(
-                F.col("from_currency").alias(f"{tag}_f"), F.col("to_currency").alias(f"{tag}_t"),
-                F.col("day").alias(f"{tag}_d"), F.col("versions").alias(f"{tag}_v"))
-            joined = base.withColumn(f"{tag}_d", F.to_date(f"{tag}_ts")).join(
-                right, [f"{tag}_f", f"{tag}_t", f"{tag}_d"], "left").drop(f"{tag}_d")
-        out = joined.withColumn(name, in_force(F.col(f"{tag}_v"), F.col(f"{tag}_ts"))["rate"])
-        return out.drop(f"{tag}_f", f"{tag}_t", f"{tag}_ts", f"{tag}_v")
+        keys = [f"{tag}_f", f"{tag}_t", f"{tag}_d"]
+        right = self.lists.toDF(*keys, f"{tag}_v")
+        base = df.withColumns({f"{tag}_f": fc, f"{tag}_t": tc, f"{tag}_ts": tt,
+                               f"{tag}_d": F.least(F.to_date(tt), F.lit(self.last_day))})
+        out = base.join(right, keys, "left").withColumn(name, in_force(F.col(f"{tag}_v"), F.col(f"{tag}_ts"))["rate"])
+        return out.drop(*keys, f"{tag}_ts", f"{tag}_v")

@@ -58,9 +58,3 @@ def upsert(t: DataFrame, rows: DataFrame, key: str) -> Change:
                             for c in t.columns])
     kept = t.join(aligned.select(key), key, "left_anti")
     return Change(kept.unionByName(aligned), aligned)
-
-
-def replace_slice(t: DataFrame, where: Column, replacement: DataFrame) -> Change:
-    """Swap the rows matching ``where`` for ``replacement`` (write the result once)."""
-    hit = _true(where)
-    return Change(t.filter(~hit).unionByName(replacement.select(*t.columns)), replacement)

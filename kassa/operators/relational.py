@@ -47,12 +47,6 @@ def orphans(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     return lonely_left.withColumn("side", F.lit(left_label)), lonely_right.withColumn("side", F.lit(right_label))
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The first row of each key in ``order`` (``DISTINCT ON``)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The row with the greatest ``order`` tuple per key, as an aggregate.
 

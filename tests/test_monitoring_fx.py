@@ -19,6 +19,8 @@ CASES = [
     ("ledger_description_search", monitoring.ledger_description_search, monitoring.LEDGER_DESCRIPTION_SEARCH_SQL),
     ("fx_rate_in_force", fx.fx_rate_in_force, fx.FX_RATE_IN_FORCE_SQL),
     ("fx_convert_requests", fx.fx_convert_requests, fx.FX_CONVERT_REQUESTS_SQL),
+    ("fx_booking_differences", fx.fx_booking_differences, fx.FX_BOOKING_DIFFERENCES_SQL),
+    ("currency_exposure", fx.currency_exposure, fx.CURRENCY_EXPOSURE_SQL),
     ("daily_rate_table", fx.daily_rate_table, fx.DAILY_RATE_TABLE_SQL),
 ]
 
@@ -42,8 +44,8 @@ def test_day_bucket_rates_equal_broadcast_rates(spark, sf001):
     bank = Bank(spark, sf001)
     rows = bank.ledger.select("transaction_id", "currency", "created_at")
     a = asof.RateBook(bank.rates).attach(rows, "currency", F.lit("KZT"), "created_at", "r")
-    b = asof.RateBook(bank.rates, broadcast_limit=1).attach(rows, "currency", F.lit("KZT"), "created_at", "r")
-    assert not asof.RateBook(bank.rates, broadcast_limit=1).broadcast
+    b = asof.RateBook(bank.rates, broadcast_entries=0).attach(rows, "currency", F.lit("KZT"), "created_at", "r")
+    assert asof.RateBook(bank.rates).entries > 1000
     assert sorted(a.collect()) == sorted(b.collect())
 
 

@@ -77,8 +77,8 @@ def test_rate_in_force_with_expired_newer_version(spark):
        "valid_to timestamp_ntz")
     facts = spark.createDataFrame([(1, "USD", t(2024, 1, 11)), (2, "USD", t(2024, 1, 13)), (3, "RUB", t(2024, 1, 6)),
                                    (4, None, t(2024, 1, 6))], "id long, cur string, ts timestamp_ntz")
-    for limit in (100, 0):
-        book = asof.RateBook(rates, broadcast_limit=limit)
+    for limit in (10_000, 0):
+        book = asof.RateBook(rates, broadcast_entries=limit)
         got = {r["id"]: r["r"] for r in book.attach(facts, "cur", F.lit("KZT"), "ts", "r").collect()}
         assert got == {1: Decimal("455.000000"), 2: Decimal("450.000000"), 3: None, 4: None}
 
