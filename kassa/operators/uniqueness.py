@@ -5,7 +5,7 @@ rejected row claims none.  Keys that hold a null never collide.
 
 Most conflicts are settled by rounds over all rows at once: a row that comes first on all of
 its keys is accepted, and whoever shares a key with it is rejected, however many they are.
-A round that leaves more than half of the rows open has met chains, where each decision waits
+A round that leaves more than half of the open rows undecided has met chains, where each decision waits
 for the one before.  Those rows are grouped by the keys they share, and every group is
 settled in order by one pass of one task, which remembers the keys taken in that group.
 """
@@ -46,8 +46,7 @@ def key_conflicts(rows: DataFrame, keys: list[UniqueKey], order: str, row_id: st
 
     pool = claims(rows, True)
     if existing is not None:
-        pool = claims(existing.withColumn(row_id, F.monotonically_increasing_id()), False).unionByName(pool)
-    pool = checkpointed(pool)
+        pool = checkpointed(claims(existing.withColumn(row_id, F.monotonically_increasing_id()), False)).unionByName(pool)
     columns = [f"key{i}" for i in range(len(keys))]
     if len(keys) == 1:
         first = pool.dropna(subset=["key0"]).groupBy("key0").agg(F.min("place").alias("first"))
@@ -60,12 +59,12 @@ def key_conflicts(rows: DataFrame, keys: list[UniqueKey], order: str, row_id: st
         holder = accepted.select(column, F.col("place").alias(f"{column}_holder")).dropna(subset=[column])
         lost = lost.join(holder, column, "left")
         failed.append(F.when(F.col(f"{column}_holder") < F.col("place"), F.lit(key.name)))
-    return checkpointed(lost.select(F.col("place.id").alias(row_id), F.array_compact(F.array(*failed)).alias("failed_keys")))
+    return lost.select(F.col("place.id").alias(row_id), F.array_compact(F.array(*failed)).alias("failed_keys"))
 
 
 def _accepted(pool: DataFrame, columns: list[str]) -> DataFrame:
     """The rows of ``pool`` (place, one column per key) that win."""
-    won, n_open = [], None
+    won, n_before = [], None
     while True:
         judged, first = pool, F.lit(True)
         for column in columns:
@@ -76,13 +75,15 @@ def _accepted(pool: DataFrame, columns: list[str]) -> DataFrame:
         winners, rest = judged.filter("first").drop("first"), judged.filter("not first").drop("first")
         for column in columns:
             rest = rest.join(winners.select(column).dropna(), column, "left_anti")
-        pool, n_before = checkpointed(rest), n_open or judged.count()
+        pool = checkpointed(rest)
         won.append(winners)
         n_open = pool.count()
-        if 2 * n_open > n_before:
+        chains = n_before is not None and 2 * n_open > n_before
+        if n_open and chains:
             won.append(_settled_in_order(pool, columns))
-        if not n_open or 2 * n_open > n_before:
+        if chains or not n_open:
             return reduce(DataFrame.unionByName, won)
+        n_before = n_open
 
 
 def _settled_in_order(pool: DataFrame, columns: list[str]) -> DataFrame:
