@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kassa.functions.jsonx import contains_pairs, field, json_kind, parsed, string_field
 from kassa.operators import changes as ch
 from kassa.operators.audit import snapshot_diff
+from kassa.operators.layout import write_for_lookups
 from kassa.operators.references import Reference, delete_records
 from kassa.operators.relational import case_bands, latest_per_key, not_in
 from kassa.plans.common import STANDARD_DAILY_LIMIT, ts_lit
@@ -405,6 +406,16 @@ def ledger_clustered_copy(spark: SparkSession, root: str) -> DataFrame:
                           f"{_out(spark, 'ledger_clustered_copy')}/bank_transactions")
 
 
+LEDGER_LOOKUPS = ["unix_date(to_date(created_at))", "from_account_id", "to_account_id"]
+
+
+def ledger_lookup_copy(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger stored so that a lookup by day, sender or receiver reads few of its files."""
+    path = f"{_out(spark, 'ledger_lookup_copy')}/bank_transactions"
+    write_for_lookups(Bank(spark, root).raw("bank_transactions"), path, LEDGER_LOOKUPS, hashed=("transaction_id",))
+    return spark.read.parquet(path)
+
+
 def active_accounts_extract(spark: SparkSession, root: str) -> DataFrame:
     out = f"{_out(spark, 'active_accounts_extract')}/accounts"
     write_table(Bank(spark, root).accounts.filter(F.col("is_active") == F.lit(True)), out)
