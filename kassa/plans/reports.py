@@ -142,6 +142,15 @@ FROM t JOIN accounts a ON a.account_id = t.from_account_id WHERE a.customer_id I
 
 # ------------------------------------------------------ customer balance summary
 
+def valued_accounts(accounts: DataFrame, rates: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Active accounts with ``balance_kzt`` at the rates in force at ``as_of``; 0 where there is none."""
+    active = accounts.filter(F.col("is_active") == F.lit(True)).select("customer_id", "currency", "balance")
+    active = RateBook(rates).attach(active, F.col("currency"), F.lit(BASE_CURRENCY), ts_lit(as_of), "rate_kzt")
+    converted = F.when(F.col("currency") == BASE_CURRENCY, F.col("balance").cast("decimal(26,8)")).when(
+        F.col("currency").isin("USD", "EUR", "RUB"), (F.col("balance") * F.col("rate_kzt")).cast("decimal(26,8)"))
+    return active.withColumn("balance_kzt", F.coalesce(converted, F.lit(0).cast("decimal(26,8)"))).drop("rate_kzt")
+
+
 def balance_summary(customers: DataFrame, accounts: DataFrame, rates: DataFrame, ledger: DataFrame,
                     as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per customer: active accounts in KZT, total, today's limit use and rank.
@@ -151,17 +160,9 @@ def balance_summary(customers: DataFrame, accounts: DataFrame, rates: DataFrame,
     the customer table; the rank is computed without a single-partition
     window.
     """
-    book = RateBook(rates)
-    active = accounts.filter(F.col("is_active") == F.lit(True)).select(
-        "account_id", "customer_id", "currency", "balance")
-    active = book.attach(active, F.col("currency"), F.lit(BASE_CURRENCY), ts_lit(as_of), "rate_kzt")
-    converted = F.when(F.col("currency") == BASE_CURRENCY, F.col("balance").cast("decimal(26,8)")).when(
-        F.col("currency").isin("USD", "EUR", "RUB"), (F.col("balance") * F.col("rate_kzt")).cast("decimal(26,8)"))
-    active = active.withColumn("balance_kzt", F.coalesce(converted, F.lit(0).cast("decimal(26,8)")))
-
     cust = customers.select("customer_id", "full_name", F.col("status").alias("customer_status"),
                             "daily_limit_kzt")
-    joined = cust.join(active.drop("rate_kzt", "account_id"), "customer_id", "left")
+    joined = cust.join(valued_accounts(accounts, rates, as_of), "customer_id", "left")
     element = F.struct(F.col("currency"), F.col("balance"),
                        F.coalesce(F.col("balance_kzt"), F.lit(0).cast("decimal(26,8)")).alias("balance_kzt"))
     grouped = joined.groupBy("customer_id", "full_name", "customer_status", "daily_limit_kzt").agg(
@@ -211,16 +212,24 @@ def customer_balance_summary(spark: SparkSession, root: str) -> DataFrame:
     return balance_summary(bank.customers, bank.accounts, bank.rates, bank.movements)
 
 
-def leaderboard(summary: DataFrame, k: int = 10) -> DataFrame:
-    """The first ``k`` customers by total balance (ties by customer id)."""
-    top = summary.orderBy(F.col("total_balance_kzt").desc(), F.col("customer_id").asc()).limit(k)
-    pos = Window.orderBy(F.col("total_balance_kzt").desc(), F.col("customer_id").asc())
-    return top.select(F.row_number().over(pos).cast("int").alias("position"), "customer_id", "full_name",
-                      "total_balance_kzt", "balance_rank")
+def leaderboard(customers: DataFrame, accounts: DataFrame, rates: DataFrame, k: int = 10, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The first ``k`` customers by total balance (ties by customer id).
+
+    Everybody with a higher total than one of them is among them too, so their ranks among all
+    customers follow from these ``k`` rows alone.
+    """
+    totals = valued_accounts(accounts, rates, as_of).groupBy("customer_id").agg(F.sum("balance_kzt").alias("total"))
+    total = F.coalesce("total", F.lit(0)).cast("decimal(38,8)").alias("total_balance_kzt")
+    largest = F.col("total_balance_kzt").desc()
+    top = customers.select("customer_id", "full_name").join(totals, "customer_id", "left").select(
+        "customer_id", "full_name", total).orderBy(largest, "customer_id").limit(k)
+    return top.select(F.row_number().over(Window.orderBy(largest, "customer_id")).cast("int").alias("position"), "customer_id",
+                      "full_name", "total_balance_kzt", F.rank().over(Window.orderBy(largest)).cast("int").alias("balance_rank"))
 
 
 def balance_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return leaderboard(customer_balance_summary(spark, root))
+    bank = Bank(spark, root)
+    return leaderboard(bank.customers, bank.accounts, bank.rates)
 
 
 # -------------------------------------------------------------- point lookups

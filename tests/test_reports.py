@@ -42,3 +42,12 @@ def test_balance_summary(spark, which, sf001, odd):
         assert items and abs(sum(float(i["balance_kzt"]) for i in items) - float(r["total_balance_kzt"])) < 1e-6
     lead = reports.balance_leaderboard(spark, root).collect()
     assert [r["position"] for r in lead] == list(range(1, len(lead) + 1)) and len(lead) == 10
+
+
+@pytest.mark.parametrize("k", [10, 10_000])
+def test_leaderboard_equals_the_summary(spark, odd, k):
+    """The same rows, totals and ranks as in the summary of all customers, ties and zero balances included."""
+    bank = reports.Bank(spark, odd)
+    rows = sorted(reports.customer_balance_summary(spark, odd).collect(), key=lambda r: (-r["total_balance_kzt"], r["customer_id"]))[:k]
+    want = [(i, r["customer_id"], r["full_name"], r["total_balance_kzt"], r["balance_rank"]) for i, r in enumerate(rows, start=1)]
+    assert sorted(map(tuple, reports.leaderboard(bank.customers, bank.accounts, bank.rates, k).collect())) == want
