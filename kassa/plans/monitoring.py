@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.timex import clock_hour
+from kassa.session import checkpointed
 from kassa.sources.tables import Bank
 
 LARGE_KZT = "5000000.00"
@@ -85,7 +86,12 @@ def rapid_transfers(ledger: DataFrame, accounts: DataFrame, customers: DataFrame
 
 
 def suspicious(ledger: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Bag union of the three rules, newest first; a row may appear under two reasons."""
+    """Bag union of the three rules, newest first; a row may appear under two reasons.
+
+    The completed rows are stored once, in the columns that the rules need, instead of being prepared for each rule.
+    """
+    ledger = checkpointed(completed_sends(ledger).select(
+        "transaction_id", "from_account_id", "status", "amount_kzt", "created_at"))
     cols = ["transaction_id", "created_at", "amount_kzt", "reason", "full_name", "tin", "account_number"]
     large = large_transactions(ledger, accounts, customers).withColumn("reason", F.lit(REASON_LARGE))
     freq = frequent_senders(ledger, accounts, customers).select(
