@@ -87,7 +87,8 @@ def store_audit(accepted: DataFrame, quarantine: DataFrame, out: str) -> DataFra
     """Store both parts under ``out``; a stopped run continues with the part that isn't finished."""
     spark = accepted.sparkSession
     run_stage(spark, out, "quarantine", lambda: quarantine)
-    return run_stage(spark, out, "accepted", lambda: accepted.withColumn("day", F.to_date("changed_at")), ["day"], ["log_id"]).drop("day")
+    by_day = accepted.withColumn("day", F.to_date("changed_at"))
+    return run_stage(spark, out, "accepted", lambda: by_day, ["day"], ["log_id"]).drop("day")
 
 
 def audit_log_ingest(spark: SparkSession, root: str) -> DataFrame:
