@@ -3,15 +3,19 @@
 The graph starts from exact neighbours within small blocks of vectors that lie on the
 same side of some random planes.  Then each vector introduces its neighbours to one another: two
 neighbours of one vector are likely to be neighbours themselves.  Those joins of neighbours of
-neighbours repeat until hardly any list improves.  A query walks the graph greedily: the best
-vectors found so far bring in their neighbours, until none of the best is left to ask.
+neighbours repeat until hardly any list improves; two that have met before don't meet again.  A
+query walks the graph greedily: the best vectors found so far bring in their neighbours, until
+none of the best is left to ask.
+
+Vectors travel once per block of nearby hosts or queries, not once per neighbour, so a block
+is what one task holds: at most ``2 * BLOCK`` hosts or ``2 * ASKERS`` queries with the vectors they lead to.
 
 Equal vectors are one node of the graph, however many they are, and come back one by one in
 the results, smallest ids first.
 
 Defined results: vectors that are null, zero, of another length than most, or
-hold a null or non-finite component take no part, neither as queries nor as candidates; repeated ids
-count once; ties in score go to the smaller id; a query's own row is never among its neighbours.
+hold a null or non-finite component take no part, neither as queries nor as candidates; rows that repeat
+an id are rows of their own; ties in score go to the smaller id; a query's own row is never among its neighbours.
 """
 
 from __future__ import annotations
@@ -26,89 +30,112 @@ from pyspark.sql import functions as F
 from kassa.llm.storage import stored
 
 DEGREE = 32
-BLOCK = 1000
+BLOCK = 2048
+ASKERS = 512
 PLANTINGS = 3
-STILL = 0.01  # share of improved neighbours at which the graph is finished
-EDGE = "a long, b long, score double"
+ASKED_AT_ONCE = 32
+STILL = 0.02  # share of improved neighbours at which the graph is finished
+EDGE = "a long, b long, score float"
+FOUND = "block long, part long, query long, node long, score float, asked boolean"
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
+def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     flat = column.flatten().to_numpy(zero_copy_only=False)
     return flat.reshape(len(column), -1).astype(np.float32) if len(column) else np.empty((0, 0), np.float32)
 
 
-def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """(id, vector as doubles) of the rows that can take part."""
+def usable_vectors(rows: DataFrame, id_column: str, vector_column: str, is_query: Column) -> DataFrame:
+    """(id, vector as doubles, is_query) of the rows that can take part."""
     vector = F.col(vector_column).cast("array<double>")
-    sound = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    sized = rows.select(F.col(id_column).alias("id"), vector.alias("vector")).filter(
+    sound = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    sized = rows.select(F.col(id_column).alias("id"), vector.alias("vector"), is_query.alias("is_query")).filter(
         F.col("id").isNotNull() & sound & F.exists("vector", lambda x: x != 0))
     usual = sized.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     return sized.filter(F.size("vector") == (usual["n"] if usual else 0))
 
 
-def _best(edges: DataFrame, degree: int) -> DataFrame:
-    """The ``degree`` best neighbours ``b`` of every ``a``."""
-    order = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-    return edges.distinct().withColumn("place", F.row_number().over(order)).filter(
-        F.col("place") <= degree).drop("place")
-
-
-def _top(ids: np.ndarray, scores: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    np.fill_diagonal(scores, -np.inf)
-    k = min(degree, len(ids) - 1)
-    best = np.argpartition(-scores, k - 1, axis=1)[:, :k] if k > 0 else np.empty((len(ids), 0), int)
-    return np.repeat(ids, k), ids[best].ravel(), np.take_along_axis(scores, best, 1).ravel()
-
-
-def _planted(nodes: DataFrame, count: int, width: int, degree: int, seed: int) -> DataFrame:
-    """Exact neighbours within blocks cut by random planes; a crowded block is cut at random."""
-    planes = np.random.default_rng(seed).normal(size=(max(0, int(np.ceil(np.log2(max(count, 1) / BLOCK)))), width))
+def _dealt(nodes: DataFrame, count: int, width: int, size: int, seed: int) -> DataFrame:
+    """Add ``block`` and ``part``, about ``size`` nodes each: blocks are cut by random planes, crowded ones at random."""
+    planes = np.random.default_rng(seed).normal(size=(max(0, int(np.ceil(np.log2(max(count, 1) / size)))), width))
 
     def side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = (_matrix(batch["vector"]) @ planes.T > 0 if len(batch) and len(planes) else np.zeros((len(batch), 1)))
+            sides = _matrix(batch["vector"]) @ planes.T > 0 if len(batch) and len(planes) else np.zeros((len(batch), 1))
             yield batch.append_column("block", pa.array((sides @ (1 << np.arange(sides.shape[1]))).astype(np.int64)))
 
+    dealt = stored(nodes.select("node", "vector").mapInArrow(side, "node long, vector array<float>, block long"), "blocks")
+    crowds = dealt.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / (2 * size)).alias("parts"))
+    return dealt.join(crowds, "block").withColumn("part", F.pmod(F.xxhash64("node", F.lit(seed)), F.col("parts"))).drop("parts")
+
+
+def _exact_in_block(degree: int):
     def compare(table: pa.Table) -> pa.Table:
-        vectors = _matrix(table["vector"].combine_chunks())
-        a, b, score = _top(table["node"].to_numpy(), vectors @ vectors.T, degree)
-        return pa.table({"a": a, "b": b, "score": score.astype(np.float64)})
-
-    dealt = stored(nodes.mapInArrow(side, "node long, vector array<float>, block long"), "blocks")
-    crowds = dealt.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / (2 * BLOCK)).alias("parts"))
-    part = F.pmod(F.xxhash64("node", F.lit(seed)), F.col("parts"))
-    return dealt.join(crowds, "block").withColumn("part", part).select("block", "part", "node", "vector").groupBy(
-        "block", "part").applyInArrow(compare, EDGE)
-
-
-def _introduced(nodes: DataFrame, graph: DataFrame, degree: int) -> DataFrame:
-    """Pairs of neighbours of one node that beat the worst neighbour of one of the two."""
-    worst = graph.groupBy(F.col("a").alias("node")).agg(F.min("score").alias("worst"), F.count(F.lit(1)).alias("n"))
-    worst = worst.select("node", F.when(F.col("n") == degree, F.col("worst")).otherwise(-float("inf")).alias("worst"))
-    back = _best(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"), degree)
-    around = graph.select("a", "b").union(back.select("a", "b")).distinct()
-    guests = around.join(nodes.join(worst, "node").withColumnRenamed("node", "b"), "b")
-    # At most twice the degree of guests each.
-    parties = guests.groupBy("a").agg(F.collect_list("b").alias("ids"), F.collect_list("worst").alias("worst"),
-                                      F.flatten(F.collect_list("vector")).alias("vectors"))
+        ids, vectors = table["node"].to_numpy(), _matrix(table["vector"])
+        k = min(degree, len(ids) - 1)
+        a, b, score = [], [], []
+        for start in range(0, len(ids) if k > 0 else 0, 1024):
+            scores = vectors[start:start + 1024] @ vectors.T
+            here = np.arange(len(scores))
+            scores[here, here + start] = -np.inf
+            best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+            a.append(np.repeat(ids[start:start + 1024], k))
+            b.append(ids[best].ravel())
+            score.append(np.take_along_axis(scores, best, 1).ravel())
+        return _edges(*(np.concatenate(x) if x else np.empty(0) for x in (a, b, score)))
+    return compare
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-            for ids, worst, vectors in zip(*(batch[c] for c in ("ids", "worst", "vectors"))):
-                ids, worst = ids.values.to_numpy(), worst.values.to_numpy()
-                vectors = vectors.values.to_numpy().reshape(len(ids), -1)
-                scores = vectors @ vectors.T
-                np.fill_diagonal(scores, -np.inf)
-                a, b = np.nonzero(scores > worst[:, None] + 1e-6)
-                found.append((ids[a], ids[b], scores[a, b].astype(np.float64)))
-            a, b, score = map(np.concatenate, zip(*found))
-            pairs, once = np.unique(np.stack([a, b], axis=1), axis=0, return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(score[once])],
-                                             ["a", "b", "score"])
-
-    return parties.select("ids", "worst", "vectors").mapInArrow(meet, EDGE)
+
+def _edges(a: np.ndarray, b: np.ndarray, score: np.ndarray) -> pa.Table:
+    return pa.table({"a": a.astype(np.int64), "b": b.astype(np.int64), "score": score.astype(np.float32)})
+
+
+def _best(edges: DataFrame, degree: int) -> DataFrame:
+    """The ``degree`` best neighbours ``b`` of every ``a``; a pair is new only if all its edges are."""
+    order = Window.partitionBy("a").orderBy(F.desc("score"), "b")
+    once = edges.groupBy("a", "b").agg(F.max("score").alias("score"), F.min("new").alias("new"))
+    return once.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= degree).drop("place")
+
+
+def _beside(hosts: DataFrame, guests: DataFrame):
+    """The rows of each (block, part) of both tables together; ``guests`` is derived from ``hosts``."""
+    renamed = guests.withColumns({"its_block": F.col("block") + 0, "its_part": F.col("part") + 0}).drop("block", "part")
+    return hosts.groupBy("block", "part").cogroup(renamed.groupBy("its_block", "its_part"))
+
+
+def _introduced(level: DataFrame, homes: DataFrame, graph: DataFrame, degree: int) -> DataFrame:
+    """Pairs of neighbours of one node, not both old to it, that beat the worst neighbour of the first of the two."""
+    worst = graph.groupBy(F.col("a").alias("b")).agg(F.min("score").alias("worst"), F.count(F.lit(1)).alias("n")).select(
+        "b", F.when(F.col("n") == degree, F.col("worst")).otherwise(float("-inf")).cast("float").alias("worst"))
+    back = _best(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "score", "new"), degree)
+    # At most twice the degree of guests each.
+    parties = graph.union(back).groupBy("a", "b").agg(F.min("new").alias("new")).groupBy("a").agg(
+        F.collect_list("b").alias("ids"), F.collect_list("new").alias("new")).filter(F.exists("new", lambda new: new))
+    parties = stored(parties.join(homes, parties["a"] == homes["node"]).select("block", "part", "ids", "new"), "parties")
+    guests = parties.select("block", "part", F.explode("ids").alias("b")).distinct().join(
+        level.join(worst, level["node"] == worst["b"]).select("b", "vector", "worst"), "b")
+
+    def meet(hosts: pa.Table, guests: pa.Table) -> pa.Table:
+        ids = guests["b"].to_numpy()
+        order = np.argsort(ids)
+        ids, worst, vectors = ids[order], guests["worst"].to_numpy()[order], _matrix(guests["vector"])[order]
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
+        for chunk in hosts.select(["ids", "new"]).to_batches():
+            for party, new in zip(chunk["ids"], chunk["new"]):
+                at, new = np.searchsorted(ids, party.values.to_numpy()), new.values.to_numpy(zero_copy_only=False)
+                scores = vectors[at] @ vectors[at].T
+                good = (scores > worst[at][:, None]) & (new[:, None] | new)
+                np.fill_diagonal(good, False)
+                a, b = np.nonzero(good)
+                found.append((at[a], at[b], scores[a, b]))
+        a, b, score = map(np.concatenate, zip(*found))
+        _, once = np.unique(a * len(ids) + b, return_index=True)
+        once = once[np.lexsort((-score[once], a[once]))]
+        a, b, score = a[once], b[once], score[once]
+        kept = np.arange(len(a)) - np.searchsorted(a, a) < degree
+        return _edges(ids[a[kept]], ids[b[kept]], score[kept])
+
+    return _beside(parties, guests).applyInArrow(meet, EDGE)
 
 
 def neighbour_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
@@ -123,66 +150,98 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
         return nodes.sparkSession.createDataFrame([], EDGE)
     more = F.sqrt(F.greatest(F.lit(0.0), F.lit(longest * longest) - length * length))
     level = stored(nodes.select("node", F.concat("vector", F.array(more)).cast("array<float>").alias("vector")), "level")
-    graph = None
+    homes, planted = None, None
     for seed in range(PLANTINGS):
-        found = _planted(level, count, width + 1, degree, seed)
-        graph = found if graph is None else graph.union(found)
-    graph = stored(_best(graph.select("a", "b", F.round("score", 6).alias("score")), degree), "graph")
+        dealt = _dealt(level, count, width + 1, BLOCK, seed)
+        homes = homes or stored(dealt.select("node", "block", "part"), "homes")
+        found = dealt.groupBy("block", "part").applyInArrow(_exact_in_block(degree), EDGE)
+        planted = found if planted is None else planted.union(found)
+    graph = stored(_best(planted.withColumn("new", F.lit(True)), degree), "graph")
     while True:
-        new = stored(_introduced(level, graph, degree).select("a", "b", F.round("score", 6).alias("score")), "introduced")
-        better = stored(_best(graph.union(new), degree), "graph")
-        changed = better.join(graph, ["a", "b"], "left_anti").count()
-        graph = better
-        if changed <= STILL * degree * count:
-            return graph
+        met = _introduced(level, homes, graph, degree).withColumn("new", F.lit(True))
+        graph = stored(_best(graph.withColumn("new", F.lit(False)).union(met), degree), "graph")
+        if graph.filter("new").count() <= STILL * degree * count:
+            return graph.drop("new")
+
+
+def _walk(beam: int):
+    """One step of a block of queries: the nodes in ``next`` are scored, and each query keeps its ``beam`` best."""
+    def step(found: pa.Table, fetched: pa.Table) -> pa.Table:
+        ids = fetched["node"].to_numpy()
+        order = np.argsort(ids)
+        ids, vectors = ids[order], _matrix(fetched["vector"])[order]
+        place = np.argsort(found["query"].to_numpy(), kind="stable")
+        found = found.take(pa.array(place)).combine_chunks()
+        queries, starts = np.unique(found["query"].to_numpy(), return_index=True)
+        out = []
+        for query, start, end in zip(queries, starts, [*starts[1:], len(found)]):
+            mine = found.slice(start, end - start)
+            known, scores = mine["node"].to_numpy(), mine["score"].to_numpy()
+            nexts = mine["next"].combine_chunks()
+            asked = mine["asked"].to_numpy() | nexts.is_valid().to_numpy(zero_copy_only=False)
+            new = np.setdiff1d(nexts.flatten().to_numpy(), known)
+            if len(new):
+                target = vectors[np.searchsorted(ids, query)]
+                scores = np.concatenate([scores, vectors[np.searchsorted(ids, new)] @ target])
+                known, asked = np.concatenate([known, new]), np.concatenate([asked, np.zeros(len(new), bool)])
+            best = np.lexsort((known, -scores))[:beam]
+            out.append((np.full(len(best), query), known[best], scores[best], asked[best]))
+        query, node, score, asked = map(np.concatenate, zip(*out))
+        where = [pa.array(np.full(len(query), found[c][0].as_py())) for c in ("block", "part")]
+        return pa.table([*where, query, node, score.astype(np.float32), asked],
+                        names=["block", "part", "query", "node", "score", "asked"])
+    return step
+
+
+def search(nodes: DataFrame, graph: DataFrame, starts: DataFrame, beam: int) -> DataFrame:
+    """(query, node): the ``beam`` best nodes found from each node of ``starts``, itself included, for its own vector."""
+    count, width = starts.count(), nodes.agg(F.max(F.size("vector"))).first()[0] or 0
+    vectors = stored(nodes.select("node", F.col("vector").cast("array<float>").alias("vector")), "searched")
+    lists = stored(graph.groupBy(F.col("a").alias("node")).agg(F.collect_list("b").alias("next")), "lists")
+    found = _dealt(vectors.join(starts, "node", "left_semi"), count, width, ASKERS, PLANTINGS)
+    found = stored(found.select("block", "part", F.col("node").alias("query"), "node", F.lit(float("inf")).cast("float").alias(
+        "score"), F.lit(False).alias("asked")), "found")
+    turn = Window.partitionBy("query").orderBy("asked", F.desc("score"), "node")
+    while found.filter("not asked").limit(1).count():
+        asking = found.withColumn("turn", F.row_number().over(turn)).withColumn(
+            "key", F.when(~F.col("asked") & (F.col("turn") <= ASKED_AT_ONCE), F.col("node")))
+        told = asking.join(lists.withColumnRenamed("node", "key"), "key", "left").select(
+            "block", "part", "query", "node", "score", "asked",
+            F.when(F.col("key").isNotNull(), F.coalesce("next", F.array().cast("array<long>"))).alias("next"))
+        told = stored(told, "told")
+        wanted = told.select("block", "part", F.explode("next").alias("node")).union(
+            told.select("block", "part", "query")).distinct().join(vectors, "node")
+        found = stored(_beside(told, wanted).applyInArrow(_walk(beam), FOUND), "found")
+    return found.select("query", "node")
 
 
 def _inner(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
-def search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
-    """(query, node, score): the ``beam`` best nodes found for each of (query, start, target).
-
-    A query enters the graph at its node ``start``.
-    """
-    lists = graph.groupBy(F.col("a").alias("node")).agg(F.collect_list("b").alias("next"))
-    wanted = queries.select("query", "target")
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-
-    def scored(pairs: DataFrame) -> DataFrame:
-        return pairs.join(nodes, "node").join(wanted, "query").select(
-            "query", "node", _inner(F.col("target"), F.col("vector")).alias("score"), F.lit(False).alias("asked"))
-
-    found = stored(scored(queries.select("query", F.col("start").alias("node"))), "found")
-    while True:
-        asking = found.filter("not asked")
-        if not asking.limit(1).count():
-            return found.drop("asked")
-        new = asking.join(lists, "node").select("query", F.explode("next").alias("node")).distinct().join(
-            found, ["query", "node"], "left_anti")
-        merged = found.withColumn("asked", F.lit(True)).union(scored(new))
-        found = stored(merged.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= beam).drop("place"),
-                       "found")
-
-
 def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding",
             degree: int = DEGREE, beam: int = 160) -> DataFrame:
     """The ``k`` nearest rows of each row that ``is_query`` marks: query_id, rank from 1, id and score."""
-    vectors = usable_vectors(rows.withColumn("_query", is_query), id_column, vector_column)
-    marked = rows.filter(is_query).select(F.col(id_column).alias("id")).distinct()
-    same = Window.partitionBy("print").orderBy("id")
-    printed = stored(vectors.dropDuplicates(["id"]).withColumn("print", F.xxhash64("vector")), "vectors")
+    vectors = usable_vectors(rows, id_column, vector_column, is_query)
+    printed = stored(vectors.withColumns({"row": F.monotonically_increasing_id(), "print": F.xxhash64("vector")}), "vectors")
     # A query needs no more than k + 1 rows of one vector, its own among them.
-    copies = printed.select("id", "print").withColumn("place", F.row_number().over(same)).filter(F.col("place") <= k + 1)
-    heads = copies.filter("place = 1").select("print", F.col("id").alias("node"))
-    copies = stored(copies.join(heads, "print").select("node", "id"), "copies")
-    nodes = stored(printed.join(heads, printed["id"] == heads["node"]).select("node", "vector"), "nodes")
+    same = Window.partitionBy("print").orderBy("id", "row")
+    copies = printed.select("id", "row", "print").withColumn("place", F.row_number().over(same)).filter(F.col("place") <= k + 1)
+    heads = copies.filter("place = 1").select("print", F.col("row").alias("node"))
+    copies = stored(copies.join(heads, "print").select("node", "id", "row"), "copies")
+    nodes = stored(printed.join(heads, printed["row"] == heads["node"]).select("node", "vector"), "nodes")
     graph = neighbour_graph(nodes, degree)
-    queries = stored(printed.join(marked, "id").join(heads, "print").select(
-        F.col("id").alias("query"), F.col("node").alias("start"), F.col("vector").alias("target")), "queries")
-    found = search(nodes, graph, queries, max(beam, k + 1))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    ranked = found.join(copies, "node").filter("id <> query").withColumn("rank", F.row_number().over(order))
-    return ranked.filter(F.col("rank") <= k).select(F.col("query").cast("long").alias("query_id"), "rank",
+    queries = stored(printed.filter("is_query").join(heads, "print").select("node", F.col("id").alias("query_id"),
+                                                                            F.col("row").alias("own")), "queries")
+    found = search(nodes, graph, queries.select("node").distinct(), max(beam, k + 1))
+    targets = nodes.select(F.col("node").alias("query"), F.col("vector").alias("target"))
+    scored = stored(found.join(nodes, "node").join(targets, "query").select(
+        "query", "node", _inner(F.col("target"), F.col("vector")).alias("score")), "scored")
+    # Of each node's results, copies included, k + 1 are enough for all queries that share its vector.
+    first = Window.partitionBy("query").orderBy(F.desc("score"), "id", "row")
+    short = scored.join(copies, "node").withColumn("place", F.row_number().over(first)).filter(F.col("place") <= k + 1)
+    order = Window.partitionBy("own").orderBy("place")
+    ranked = queries.join(short.drop("node").withColumnRenamed("query", "node"), "node").filter("row <> own").withColumn(
+        "rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= k).select(F.col("query_id").cast("long").alias("query_id"), "rank",
                                                     F.col("id").alias(id_column), "score")
