@@ -74,7 +74,9 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 def documents_with_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its private data replaced, by the secret key in SURROGATE_KEY."""
-    key = os.environ.get(SURROGATE_KEY_VARIABLE, "kassa")
+    key = os.environ.get(SURROGATE_KEY_VARIABLE)
+    if not key:
+        raise ValueError(f"set {SURROGATE_KEY_VARIABLE} to a secret: whoever knows it can recompute the surrogates")
     return surrogates.replace_private(corpus_table(spark, root, "documents"), key)
 
 

@@ -108,8 +108,13 @@ def _canonical(value: Column) -> Column:
     return F.lower(F.regexp_replace(value, r"[^\p{L}\p{Nd}]", ""))
 
 
+def _identity(kind: Column, value: Column) -> Column:
+    """What mentions of one value share: addresses count with their punctuation, all else without."""
+    return F.when(kind.isin("email", "ip"), F.lower(value)).otherwise(_canonical(value))
+
+
 def _surrogate(kind: Column, value: Column, attempt: int, key: str) -> Column:
-    """A keyed replacement for a canonical value; another one for each attempt."""
+    """A keyed replacement for a value's identity; another one for each attempt."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, F.lit(str(attempt))), 512)
 
     def number(i: Column | int, modulus: int) -> Column:
@@ -121,9 +126,17 @@ def _surrogate(kind: Column, value: Column, attempt: int, key: str) -> Column:
 
     letters = F.when(value.rlike("^[0-9a-f]+$"), 6).otherwise(26)
     places = F.sequence(F.lit(0), F.length(value) - 1)
-    swapped = F.array_join(F.transform(places, lambda i: F.when(
-        F.substring(value, i + 1, F.lit(1)).rlike("[0-9]"), number(i, 10).cast("string")).otherwise(
-        F.char(97 + number(i, 1 << 16) % letters))), "")
+
+    def swap(i: Column) -> Column:
+        old = F.substring(value, i + 1, F.lit(1))
+        return F.when(old.rlike("[0-9]"), number(i, 10).cast("string")).when(
+            (kind == "email") & ~old.rlike("[a-z]"), old).otherwise(F.char(97 + number(i, 1 << 16) % letters))
+
+    swapped = F.array_join(F.transform(places, swap), "")
+    # An e-mail address keeps its punctuation and ending; from the fourth attempt on it grows, so short ones never run out.
+    ending = F.regexp_extract(value, r"\.[a-z]+$", 0)
+    longer = [F.char(97 + number(7 * i + 3, 26)) for i in range(attempt - 2)]
+    email = F.concat(*longer, F.substring(swapped, F.lit(1), F.length(value) - F.length(ending)), ending)
     address = F.concat_ws(".", *[(number(i, 254) + 1).cast("string") for i in range(4)])
     # Each attempt adds a hyphenated part, so names never run out.
     parts = range(attempt + 1)
@@ -134,19 +147,22 @@ def _surrogate(kind: Column, value: Column, attempt: int, key: str) -> Column:
     body = F.concat(F.substring(value, 1, 1), F.substring(swapped, F.lit(2), F.length(value) - 2))
     card = F.concat(body, F.array_join(F.filter(
         F.array(*[F.lit(str(digit)) for digit in range(10)]), lambda digit: F.call_function("luhn_check", F.concat(body, digit))), ""))
-    return _by_kind(kind, names | {"ip": address, "card": card}, swapped)
+    return _by_kind(kind, names | {"email": email, "ip": address, "card": card}, swapped)
 
 
 def _written(kind: Column, value: Column, surrogate: Column) -> Column:
-    """The surrogate in the format of the mention: its punctuation, case and, for e-mail, top-level domain."""
+    """The surrogate in the format of the mention: its punctuation and case."""
+    longer = F.when(kind == "email", F.length(surrogate) - F.length(value)).otherwise(0)
+
     def char(i: Column) -> Column:
         old = F.substring(value, i + 1, F.lit(1))
-        place = F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), r"[^\p{L}\p{Nd}]", ""))
+        place = F.when(kind == "email", longer + i + 1).otherwise(
+            F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), r"[^\p{L}\p{Nd}]", "")))
         new = F.substring(surrogate, place, F.lit(1))
-        fixed = (kind == "email") & (i >= F.length(value) - F.length(F.regexp_extract(value, r"\.[A-Za-z]+$", 0)))
-        return F.when(fixed | ~old.rlike(r"[\p{L}\p{Nd}]"), old).when(old != F.lower(old), F.upper(new)).otherwise(new)
+        return F.when(~old.rlike(r"[\p{L}\p{Nd}]"), old).when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    formatted = F.array_join(F.transform(F.sequence(F.lit(0), F.length(value) - 1), char), "")
+    formatted = F.concat(F.substring(surrogate, F.lit(1), longer),
+                         F.array_join(F.transform(F.sequence(F.lit(0), F.length(value) - 1), char), ""))
     name = F.when((F.length(value) > 1) & (value == F.upper(value)), F.upper(surrogate)).otherwise(surrogate)
     return F.when(kind == "ip", surrogate).when(kind.rlike("^(given|surname) "), name).otherwise(formatted)
 
@@ -159,9 +175,9 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     while pending.limit(1).count():
         surrogate = _surrogate(F.col("kind"), F.col("value"), attempt, key)
         offered = stored(pending.select("kind", "value", surrogate.alias("surrogate"),
-                                        _canonical(surrogate).alias("taken")), f"offered_{attempt}")
+                                        _identity(F.col("kind"), surrogate).alias("taken")), f"offered_{attempt}")
         blocked = real if settled is None else real.unionByName(
-            settled.select("kind", _canonical(F.col("surrogate")).alias("taken")))
+            settled.select("kind", _identity(F.col("kind"), F.col("surrogate")).alias("taken")))
         first = offered.groupBy("kind", "taken").agg(F.min(F.struct("value", "surrogate")).alias("first"))
         won = stored(first.join(blocked, ["kind", "taken"], "left_anti").select("kind", "first.*"), f"won_{attempt}")
         settled = won if settled is None else settled.unionByName(won)
@@ -192,7 +208,7 @@ def replace_private(docs: DataFrame, key: str, id_column: str = "doc_id", text_c
         _parts(F.col("mention"), F.col("kind")))).withColumn("kind", F.coalesce("kind", F.lit("name")))
     values = mentions.select("row", "mention", F.col("kind").alias("found"), "parts.label",
                              F.posexplode("parts.values")).select(
-        "row", "mention", "found", "label", "pos", "col.*").withColumn("canonical", _canonical(F.col("value")))
+        "row", "mention", "found", "label", "pos", "col.*").withColumn("canonical", _identity(F.col("kind"), F.col("value")))
     values = stored(values, "private_mentions")
     surrogates = assign_surrogates(values.select("kind", F.col("canonical").alias("value")), key)
     written = values.join(surrogates.withColumnRenamed("value", "canonical"), ["kind", "canonical"]).withColumn(
