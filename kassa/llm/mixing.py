@@ -10,7 +10,7 @@ source therefore misses its target by less than one document.
 
 Defined results: null and blank texts have size 0 and are never taken;
 null sources are one source, ordered last; repeated rows are separate rows; random
-draws depend on ids and the seed alone, so reruns agree.
+draws depend on ids, texts and the seed alone, so reruns agree however the rows are partitioned.
 """
 
 from __future__ import annotations
@@ -117,12 +117,12 @@ def mix(docs: DataFrame, cycle: tuple[int, ...] = CYCLE, most: int = MOST_COPIES
     size = F.regexp_count(F.coalesce(F.col(text_column), F.lit("")), F.lit(WORD_PATTERN)).cast("long")
     kept = [F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc")] if keep else []
     sized = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
-                               F.col(source_column).alias("source"), size.alias("size"), *kept), "sizes")
+                               F.col(source_column).alias("source"), size.alias("size"), F.xxhash64(text_column).alias("print"), *kept), "sizes")
     targets = source_targets(sized, cycle, most)
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     small = sized.drop("doc").join(targets.withColumn("times", times), sized["source"].eqNullSafe(targets["source"])).drop(
         targets["source"]).withColumns({"whole": F.floor("times"), "part": F.col("times") - F.floor("times")})
-    draw = F.xxhash64(F.coalesce(F.col("id").cast("string"), F.concat(F.lit("row "), "row")), F.lit(seed))
+    draw = F.xxhash64(F.col("id").cast("string"), F.col("print"), F.lit(seed))
     rounded = pivotal_round(small.filter("size > 0 and part > 0").withColumn("draw", draw))
     copies = (F.col("whole") + F.coalesce(F.col("taken").cast("long"), F.lit(0))).cast("long")
     chosen = small.join(rounded, "row", "left").withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
