@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kassa.llm.storage import stored
 
 RATIO = 0.3
-LEAST_PAGES = 3
+LEAST_PAGES = 2  # a line of a single page is no repeat
 
 _CODE = r"(?is)<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>"
 _BLOCK = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|"
