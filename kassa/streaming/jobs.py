@@ -5,7 +5,7 @@ micro-batch's output to a folder named by the batch id.  A replayed
 micro-batch rewrites the same folder with the same content, so stopping and
 restarting from the checkpoint neither loses nor repeats anything.
 
-The daily report, the batch summary and rapid-transfer detection are exact
+The daily report, the batch summary, the audit ingest and rapid-transfer detection are exact
 whatever the arrival order.  They store the rows they have counted in parts (days, or groups of
 senders) that copies of a row share, so a repeat is found by reading the ids of its part alone.
 Frequency detection instead drops repeats within an event-time watermark wider than
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kassa.functions.timex import clock_hour, event_time
+from kassa.plans.maintenance import ingest_audit
 from kassa.plans.monitoring import RAPID_SECONDS, completed_sends, owners, rapid_flags
 from kassa.plans.payroll import SUMMARY_KEY, batch_summary, summary_rows
 from kassa.plans.reports import daily_totals, report_from_totals
@@ -203,6 +204,25 @@ def stream_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     return _latest_epoch(spark.read.parquet(f"{out}/summary"))
 
 
+# --------------------------------------------------------- audit ingest
+
+def audit_ingest_stream(audit: DataFrame, out: str, checkpoint: str) -> None:
+    """Sort arriving audit rows into ``accepted`` and ``quarantine``, each row once however often it arrives."""
+    def sink(batch: DataFrame, epoch: int) -> None:
+        new, _ = store_new_rows(batch, f"{out}/rows", epoch, "log_id", _day_part("changed_at"))
+        accepted, quarantine = ingest_audit(new)
+        write_table(accepted, f"{out}/accepted/epoch={epoch}")
+        write_table(quarantine, f"{out}/quarantine/epoch={epoch}")
+
+    _run(audit.writeStream.foreachBatch(sink), checkpoint)
+
+
+def stream_audit_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "stream_audit_ingest")
+    audit_ingest_stream(table_stream(spark, root, "audit_log"), out, f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/accepted").drop("epoch")
+
+
 # ------------------------------------------------------------ transfer run
 
 def transfer_stream(requests: DataFrame, bank: Bank, out: str, checkpoint: str) -> None:
