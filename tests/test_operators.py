@@ -12,17 +12,29 @@ from kassa.operators import asof, ordering, quality, relational
 from kassa.operators.settlement import settle
 
 
-def test_sequence_numbers_both_paths(spark, monkeypatch):
+def test_sequence_numbers_over_any_partitions(spark):
     rows = [(i, random.Random(i).randint(0, 50)) for i in range(500)]
     df = spark.createDataFrame(rows, "id long, v long")
     want = {r[0]: k for k, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])), start=10)}
-    small = {r["id"]: r["seq"] for r in ordering.sequence_numbers(df, [F.col("v"), F.col("id")], "seq", 10).collect()}
-    monkeypatch.setattr(ordering, "SMALL_LIMIT", 5)
-    large = {r["id"]: r["seq"] for r in ordering.sequence_numbers(df, [F.col("v"), F.col("id")], "seq", 10, 7).collect()}
-    assert small == want == large
+    few = {r["id"]: r["seq"] for r in ordering.sequence_numbers(df, [F.col("v"), F.col("id")], "seq", 10).collect()}
+    many = {r["id"]: r["seq"] for r in ordering.sequence_numbers(df, [F.col("v"), F.col("id")], "seq", 10, 70).collect()}
+    assert few == want == many
 
 
-def test_global_rank_ties_and_nulls(spark, monkeypatch):
+def test_the_plan_to_be_ranked_runs_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(300).mapInArrow(count, "id long")
+    assert ordering.global_rank(rows, "id", "place").count() == 300 and made.value == 300
+    assert ordering.sequence_numbers(rows, [F.col("id")], "place").count() == 300 and made.value == 600
+
+
+def test_global_rank_ties_and_nulls(spark):
     vals = [5, 5, 3, None, 9, 3, 3, None, 0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v long")
     def rank_of(v):
@@ -30,10 +42,9 @@ def test_global_rank_ties_and_nulls(spark, monkeypatch):
             return 1 + sum(1 for x in vals if x is not None)
         return 1 + sum(1 for x in vals if x is not None and x > v)
     want = {i: rank_of(v) for i, v in enumerate(vals)}
-    small = {r["id"]: r["rk"] for r in ordering.global_rank(df, "v", "rk").collect()}
-    monkeypatch.setattr(ordering, "SMALL_LIMIT", 2)
-    large = {r["id"]: r["rk"] for r in ordering.global_rank(df, "v", "rk", partitions=3).collect()}
-    assert small == want == large
+    few = {r["id"]: r["rk"] for r in ordering.global_rank(df, "v", "rk").collect()}
+    many = {r["id"]: r["rk"] for r in ordering.global_rank(df, "v", "rk", partitions=3).collect()}
+    assert few == want == many
 
 
 def test_not_in_three_valued(spark):
