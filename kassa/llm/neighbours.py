@@ -182,7 +182,8 @@ def _walk(beam: int):
             new = np.setdiff1d(nexts.flatten().to_numpy(), known)
             if len(new):
                 target = vectors[np.searchsorted(ids, query)]
-                scores = np.concatenate([scores, vectors[np.searchsorted(ids, new)] @ target])
+                # Summed row by row, a pair has the same score in every step, so a node that fell out never returns.
+                scores = np.concatenate([scores, (vectors[np.searchsorted(ids, new)] * target).sum(axis=1)])
                 known, asked = np.concatenate([known, new]), np.concatenate([asked, np.zeros(len(new), bool)])
             best = np.lexsort((known, -scores))[:beam]
             out.append((np.full(len(best), query), known[best], scores[best], asked[best]))
