@@ -177,19 +177,20 @@ SELECT transaction_id, SUM(n) AS copies, COUNT(*) = 1 AS identical FROM v GROUP
 
 def ledger_references(ledger: DataFrame) -> DataFrame:
     """(transaction_id, column, account_id) for each non-null account reference."""
-    f = ledger.select("transaction_id", F.lit("from_account_id").alias("column"), F.col("from_account_id").alias("account_id"))
-    t = ledger.select("transaction_id", F.lit("to_account_id").alias("column"), F.col("to_account_id").alias("account_id"))
-    return f.unionByName(t).filter(F.col("account_id").isNotNull())
+    sides = [F.struct(F.lit(c).alias("column"), F.col(c).alias("account_id")) for c in ("from_account_id", "to_account_id")]
+    return ledger.select("transaction_id", F.inline(F.array(*sides))).filter(F.col("account_id").isNotNull())
 
 
 def missing_accounts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """References to unknown accounts.  Repeated ledger rows count once, and only those with such references are compared."""
     ids = accounts.select("account_id")
-    return ledger_references(ledger).join(ids, "account_id", "left_anti").select("transaction_id", "column", "account_id")
+    return ledger_references(ledger).join(ids, "account_id", "left_anti").select(
+        "transaction_id", "column", "account_id").distinct()
 
 
 def transaction_account_fk_check(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
-    return missing_accounts(bank.ledger, bank.accounts)
+    return missing_accounts(bank.raw("bank_transactions"), bank.accounts)
 
 
 TRANSACTION_ACCOUNT_FK_CHECK_SQL = """
@@ -221,15 +222,15 @@ WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.customer_id = c.customer_id)
 
 
 def account_ledger_orphans(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
-    refs = ledger_references(ledger).select("transaction_id", "account_id").distinct()
+    refs = ledger_references(ledger).select("transaction_id", "account_id")
     idle, unknown = orphans(accounts.select("account_id"), refs, "account_id", "account_id", "account", "ledger")
     return idle.select("side", "account_id", F.lit(None).cast("long").alias("transaction_id")).unionByName(
-        unknown.select("side", "account_id", "transaction_id"))
+        unknown.select("side", "account_id", "transaction_id").distinct())
 
 
 def account_transaction_orphans(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
-    return account_ledger_orphans(bank.accounts, bank.ledger)
+    return account_ledger_orphans(bank.accounts, bank.raw("bank_transactions"))
 
 
 ACCOUNT_TRANSACTION_ORPHANS_SQL = """
