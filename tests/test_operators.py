@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kassa.operators import asof, ordering, quality, relational
 from kassa.operators.settlement import settle
+from kassa.session import checkpointed
 
 
 def test_sequence_numbers_over_any_partitions(spark):
@@ -115,3 +117,10 @@ def test_rejected_request_consumes_nothing(spark):
     df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
     got = {r["request_id"]: r["code"] for r in settle(df).collect()}
     assert got == {1: "00000", 2: "INSUB", 3: "00000"}
+
+
+def test_stored_steps_are_compressed_columns(spark):
+    rows = checkpointed(spark.range(2000).selectExpr("id", "repeat('x', 1000) AS wide"))
+    files = [f.removeprefix("file:") for f in rows.inputFiles()]
+    assert files and sum(os.path.getsize("/" + f.lstrip("/")) for f in files) < 200_000
+    assert rows.agg({"id": "sum"}).first()[0] == 1999 * 1000
