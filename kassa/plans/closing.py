@@ -31,7 +31,8 @@ def close_day(spark: SparkSession, root: str, out: str) -> DataFrame:
     write_table(counts, f"{out}/validation/counts")
     tables = {s.name: spark.read.parquet(f"{out}/validation/accepted/{s.name}") for s in specs}
 
-    bank = Bank(spark, root, tables)
+    unique = tables.keys()  # validation lets every key in once, and posted rows get new ones
+    bank = Bank(spark, root, tables, unique)
     transfers.process_transfers(bank, f"{out}/transfers")
     balances = spark.read.parquet(f"{out}/transfers/balances")
     accounts = bank.accounts.drop("balance").join(balances, "account_id", "left").select(*bank.accounts.columns)
@@ -40,10 +41,11 @@ def close_day(spark: SparkSession, root: str, out: str) -> DataFrame:
     tables = tables | {"accounts": spark.read.parquet(f"{out}/transfers/accounts"),
                        "bank_transactions": tables["bank_transactions"].unionByName(posted)}
 
-    payroll.process_payroll(Bank(spark, root, tables), f"{out}/payroll")
+    payroll.process_payroll(Bank(spark, root, tables, unique), f"{out}/payroll")
     salaries = spark.read.parquet(f"{out}/payroll/ledger_rows").drop("batch_id", "position")
     closing = Bank(spark, root, tables | {"accounts": spark.read.parquet(f"{out}/payroll/balances"),
-                                          "bank_transactions": tables["bank_transactions"].unionByName(salaries)})
+                                          "bank_transactions": tables["bank_transactions"].unionByName(salaries)},
+                   unique)
     publish = {
         "daily_transaction_report": reports.daily_report(closing.movements),
         "customer_balance_summary": reports.balance_summary(closing.customers, closing.accounts, closing.rates,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from kassa.plans import closing
+from kassa.sources.tables import Bank
 
 
 def test_close_day_runs_all_steps_and_reports_hold_their_rows(spark, sf0001, tmp_path):
@@ -17,3 +18,12 @@ def test_close_day_runs_all_steps_and_reports_hold_their_rows(spark, sf0001, tmp
     assert posted and salaries
     report = read("reports/daily_transaction_report")
     assert report.selectExpr("sum(transaction_count)").first()[0] == before + posted + salaries
+
+
+def test_tables_with_unique_records_are_not_shuffled_to_remove_repeats(spark, sf0001):
+    plain = Bank(spark, sf0001)
+    names = ("bank_transactions", "customers")
+    known = Bank(spark, sf0001, {name: plain.raw(name) for name in names}, unique=names)
+    aggregates = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate")
+    assert (aggregates(plain.movements), aggregates(plain.customers)) == (1, 1)
+    assert (aggregates(known.movements), aggregates(known.customers)) == (0, 0)
