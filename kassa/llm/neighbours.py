@@ -7,8 +7,12 @@ neighbours repeat until hardly any list improves; two that have met before don't
 query walks the graph greedily: the best vectors found so far bring in their neighbours, until
 none of the best is left to ask.
 
-Vectors travel once per block of nearby hosts or queries, not once per neighbour, so a block
-is what one task holds: at most ``2 * BLOCK`` hosts or ``2 * ASKERS`` queries with the vectors they lead to.
+A node introduces only its ``INTRODUCED`` nearest.  As lists only improve, whoever enters below
+them never rises into them, so nobody is passed over for good.
+
+Vectors travel once per block of nearby hosts or queries, so a block is what one task holds: about
+``HOSTS`` hosts or ``ASKERS`` queries, at most twice as many, with the vectors they lead to.  Blocks of hosts are so small that
+the vectors sent grow with the nodes, not with nodes times blocks: at most ``2 * INTRODUCED`` for each node.
 
 Equal vectors are one node of the graph, however many they are, and come back one by one in
 the results, smallest ids first.
@@ -33,6 +37,8 @@ DEGREE = 32
 BLOCK = 2048
 ASKERS = 512
 PLANTINGS = 3
+HOSTS = 256
+INTRODUCED = 12  # of a node's nearest neighbours, and of the nodes it is nearest to
 ASKED_AT_ONCE = 32
 STILL = 0.02  # share of improved neighbours at which the graph is finished
 EDGE = "a long, b long, score float"
@@ -107,9 +113,8 @@ def _introduced(level: DataFrame, homes: DataFrame, graph: DataFrame, degree: in
     """Pairs of neighbours of one node, not both old to it, that beat the worst neighbour of the first of the two."""
     worst = graph.groupBy(F.col("a").alias("b")).agg(F.min("score").alias("worst"), F.count(F.lit(1)).alias("n")).select(
         "b", F.when(F.col("n") == degree, F.col("worst")).otherwise(float("-inf")).cast("float").alias("worst"))
-    back = _best(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "score", "new"), degree)
-    # At most twice the degree of guests each.
-    parties = graph.union(back).groupBy("a", "b").agg(F.min("new").alias("new")).groupBy("a").agg(
+    back = _best(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "score", "new"), INTRODUCED)
+    parties = _best(graph, INTRODUCED).union(back).groupBy("a", "b").agg(F.min("new").alias("new")).groupBy("a").agg(
         F.collect_list("b").alias("ids"), F.collect_list("new").alias("new")).filter(F.exists("new", lambda new: new))
     parties = stored(parties.join(homes, parties["a"] == homes["node"]).select("block", "part", "ids", "new"), "parties")
     guests = parties.select("block", "part", F.explode("ids").alias("b")).distinct().join(
@@ -150,10 +155,9 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
         return nodes.sparkSession.createDataFrame([], EDGE)
     more = F.sqrt(F.greatest(F.lit(0.0), F.lit(longest * longest) - length * length))
     level = stored(nodes.select("node", F.concat("vector", F.array(more)).cast("array<float>").alias("vector")), "level")
-    homes, planted = None, None
+    homes, planted = stored(_dealt(level, count, width + 1, HOSTS, PLANTINGS).select("node", "block", "part"), "homes"), None
     for seed in range(PLANTINGS):
         dealt = _dealt(level, count, width + 1, BLOCK, seed)
-        homes = homes or stored(dealt.select("node", "block", "part"), "homes")
         found = dealt.groupBy("block", "part").applyInArrow(_exact_in_block(degree), EDGE)
         planted = found if planted is None else planted.union(found)
     graph = stored(_best(planted.withColumn("new", F.lit(True)), degree), "graph")
