@@ -22,7 +22,6 @@ training documents the counts are zero and the model knows nothing; repeated row
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.llm.mixing_model import CONTEXTS, GATES, LEVELS, SLOT_BITS, ContextMixer, in_batches
-from kassa.llm.storage import stored
-from kassa.llm.word_runs import LENGTHS, prior_weight, requests, run_keys, totals, totals_of
+from kassa.llm.storage import shuffles_removed, stored
+from kassa.llm.word_runs import LENGTHS, Tokens, prior_weight, requests, run_keys, tokens_of, totals, totals_of
 
 BLOCK_BYTES = 24 << 20
 RANGES = 16  # into which each context's table is cut on its way through the shuffle
@@ -47,26 +46,31 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").translate(_LOWER).split(), END]
 
 
-def _count_words(table: pa.Table, ranges: int) -> pa.Table:
+def _by_style(texts: pa.Table) -> tuple[Tokens, pa.DictionaryArray, pa.DictionaryArray]:
+    """The tokens of some texts, the texts' styles, and for each token the number of its style and word."""
+    tokens, styles = tokens_of(texts["text"].combine_chunks(), END), texts["style"].combine_chunks().dictionary_encode()
+    pairs = np.repeat(styles.indices.to_numpy().astype(np.int64) * len(tokens.words), tokens.sizes) + tokens.at
+    return tokens, styles, pa.array(pairs).dictionary_encode()
+
+
+def _count_words(table: pa.Table, ranges: int, bits: int) -> pa.Table:
     """A block's words by style, and its runs of words in packed rows."""
-    block, out = table["block"][0].as_py(), []
-    texts = [words_of(text.as_py()) for text in table["text"]]
-    places = np.arange(len(texts))
-    held = table["held_out"].to_pylist()
-    for style in table["style"].unique().to_pylist():
-        seen, learned = Counter(), Counter()
-        for i in places[table["style"].to_numpy() == style]:
-            (seen if held[i] else learned).update(texts[i])
-        for word in seen.keys() - learned.keys():
-            learned[word] = 0
-        out.append(pa.table({
-            "block": pa.array(np.full(len(learned), block)), "style": pa.array(np.full(len(learned), style)),
-            "word": pa.array(list(learned), pa.binary()), "n": pa.array(list(learned.values()), pa.int64())}))
+    block, held = table["block"][0].as_py(), table["held_out"].to_numpy()
+    tokens, styles, pairs = _by_style(table)
+    style, word = np.divmod(pairs.dictionary.to_numpy(), len(tokens.words))
+    at, learned = pairs.indices.to_numpy(), np.repeat(~held, tokens.sizes)
+    n = np.bincount(at, learned, len(word)).astype(np.int64)
+    # The weights are learned in the order in which training texts bring up their words.
+    first, places = np.full(len(word), len(at)), np.flatnonzero(learned)[::-1]
+    first[at[places]] = places
+    order = np.lexsort((first, style))
+    style, word, n = style[order], word[order], n[order]
+    words = pa.table({"block": pa.array(np.full(len(word), block)), "style": styles.dictionary.take(pa.array(style)),
+                      "word": tokens.words.take(pa.array(word)), "n": pa.array(n)})
     nothing = lambda rows, kind: pa.nulls(len(rows), kind)
-    runs = requests(texts, held, ranges).append_column("block", pa.array(np.full(len(LENGTHS) * ranges, block)))
+    runs = requests(tokens, held, ranges, bits).append_column("block", pa.array(np.full(len(LENGTHS) * ranges, block)))
     for name, kind in (("style", pa.int64()), ("word", pa.binary()), ("n", pa.int64())):
         runs = runs.append_column(name, nothing(runs, kind))
-    words = pa.concat_tables(out)
     for name in ("length", "range", "keys", "counts"):
         words = words.append_column(name, nothing(words, runs.schema.field(name).type))
     return pa.concat_tables([words, runs.select(words.column_names)])
@@ -79,6 +83,7 @@ def _numbers(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray
             learned["n"].to_numpy(zero_copy_only=False))
 
 
+@shuffles_removed()
 def _byte_counts(vocabulary: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(256)
@@ -96,6 +101,7 @@ def _byte_counts(vocabulary: DataFrame) -> np.ndarray:
     return counts
 
 
+@shuffles_removed()
 def _context_counts(vocabulary: DataFrame, model: ContextMixer) -> np.ndarray:
     """The counts of all contexts over the whole vocabulary: a sum of tables of fixed size."""
     size, shared = (1 << SLOT_BITS) // RANGES, model.byte_counts
@@ -163,30 +169,32 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     probability under the mixing model), ``n_bytes`` (as spelled) and ``bits_per_byte``.
     """
     text = F.col(text_column).cast("string")
-    blocks = int((docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // block_bytes) + 1
-    dealt = docs.select(F.col(id_column).alias("id"), text.cast("binary").alias("text"),
+    size = int(docs.agg(F.sum(F.octet_length(text))).first()[0] or 0)
+    blocks = size // block_bytes + 1
+    dealt = docs.select(F.col(id_column).alias("id"), text.alias("text"),
                         F.xxhash64(F.coalesce(F.col(style_column).cast("string"), F.lit(""))).alias("style"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.pmod(F.xxhash64(id_column, text), F.lit(blocks)).cast("long").alias("block"))
-    ranges = 4 * blocks  # so that the keys of one range stay bounded
+    # A range then has as many keys as a block, and hardly any run shares the hash of another.
+    ranges, hash_bits = blocks, min(64, max(48, size.bit_length() + 14))
     counted = stored(dealt.groupBy("block").applyInArrow(
-        lambda table: _count_words(table, ranges), "block long, style long, word binary, n long, length long, range long, "
+        lambda table: _count_words(table, ranges, hash_bits), "block long, style long, word binary, n long, length long, range long, "
                                                    "keys binary, counts binary"), "block_words")
     asked = counted.filter("length is null").select("block", "style", "word", "n")
     runs = stored(totals(counted.filter("length is not null").select("block", "length", "range", "keys", "counts")), "runs")
     in_all = F.sum("n").over(Window.partitionBy("word")).alias("n_all")
     vocabulary = stored(asked.repartition("word").groupBy("style", "word").agg(F.sum("n").alias("n")).select("*", in_all), "vocabulary")
     ending = F.col("word") == F.lit(END)
-    tokens, distinct, texts_seen, styles_seen = vocabulary.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count_distinct(F.when(F.col("n") > 0, F.col("word"))),
-        F.coalesce(F.sum(F.when(ending, F.col("n"))), F.lit(0)), F.count_if(ending & (F.col("n") > 0))).first()
-
-    once = {2: vocabulary.filter("n > 0").groupBy("word").agg(F.sum("n").alias("times")).groupBy("times").agg(
-        F.count(F.lit(1)).alias("n"))}
-    for length in LENGTHS:
-        once[length + 1] = runs.filter(F.col("length") == length).select(F.explode("histogram").alias("times", "n")).groupBy(
-            "times").agg(F.sum("n").alias("n"))
-    histograms = {length: {r["times"]: r["n"] for r in rows.collect()} for length, rows in once.items()}
+    with shuffles_removed():
+        tokens, distinct, texts_seen, styles_seen = vocabulary.agg(
+            F.coalesce(F.sum("n"), F.lit(0)), F.count_distinct(F.when(F.col("n") > 0, F.col("word"))),
+            F.coalesce(F.sum(F.when(ending, F.col("n"))), F.lit(0)), F.count_if(ending & (F.col("n") > 0))).first()
+        once = {2: vocabulary.filter("n > 0").groupBy("word").agg(F.sum("n").alias("times")).groupBy("times").agg(
+            F.count(F.lit(1)).alias("n"))}
+        for length in LENGTHS:
+            once[length + 1] = runs.filter(F.col("length") == length).select(F.explode("histogram").alias("times", "n")).groupBy(
+                "times").agg(F.sum("n").alias("n"))
+        histograms = {length: {r["times"]: r["n"] for r in rows.collect()} for length, rows in once.items()}
     prior = {length: prior_weight(histograms[length], histograms[length + 1].get(1, 0)) for length in LENGTHS}
 
     model = ContextMixer(_byte_counts(vocabulary))
@@ -208,21 +216,19 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         packed = answers.filter(pa.compute.is_valid(answers["length"]))
         answers = answers.filter(pa.compute.is_null(answers["length"]))
-        index: dict[int, dict[bytes, int]] = {}
-        words = answers["word"].to_pylist()
-        for i, (style, word) in enumerate(zip(answers["style"].to_pylist(), words)):
-            index.setdefault(style, {})[word] = i
+        parsed, styles, pairs = _by_style(texts)
+        words, n_tokens = answers["word"].combine_chunks(), parsed.sizes
+        mine = (pa.compute.index_in(answers["style"].combine_chunks(), styles.dictionary).to_numpy().astype(np.int64) * len(parsed.words)
+                + pa.compute.index_in(words, parsed.words).to_numpy())
+        order = np.argsort(mine)
+        at = order[np.searchsorted(mine[order], pairs.dictionary.to_numpy())][pairs.indices.to_numpy()]
+        first = np.cumsum(n_tokens) - n_tokens
         n = answers["n"].to_numpy()
         base = np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        sizes = np.fromiter((len(w) + (w != END) for w in words), np.int64, len(words))
-        split = [words_of(value.as_py()) for value in texts["text"]]
-        n_tokens = np.array([len(words) for words in split])
-        first = np.cumsum(n_tokens) - n_tokens
-        at = np.fromiter((i for words, style in zip(split, texts["style"].to_pylist()) for i in map(index[style].__getitem__, words)),
-                         np.int64, n_tokens.sum())
+        sizes = pa.compute.binary_length(words).to_numpy() + pa.compute.not_equal(words, END).to_numpy(zero_copy_only=False)
         spelled = answers["score"].to_numpy()[at] * np.log(10)
         before = n[at]  # how often the words before a token occur, each time with some word after them
-        for length, keys in run_keys(split):
+        for length, keys in run_keys(parsed, hash_bits):
             before = np.roll(before, 1)
             before[first] = texts_seen
             times = totals_of(packed, length, keys)
